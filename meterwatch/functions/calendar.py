@@ -56,8 +56,12 @@ def easter_sunday(year: str | Column) -> Column:
     return F.make_date(y, month, day)
 
 
-def holiday_dates(year: str | Column) -> Column:
-    """Array of the holiday dates of an integer year column."""
+def holiday_slots(year: str | Column) -> Column:
+    """Array with one slot per holiday rule of an integer year column; NULL where not in force.
+
+    Built only from generated-code expressions, so a per-row flag stays inside whole-stage
+    codegen, where the repeated Easter subexpressions are evaluated once per row.
+    """
     y = _col(year).cast("int")
     dates = []
     for month, day, since in FIXED_HOLIDAYS:
@@ -65,7 +69,18 @@ def holiday_dates(year: str | Column) -> Column:
         dates.append(d if since is None else F.when(y >= since, d))
     easter = easter_sunday(y)
     dates.extend(F.date_add(easter, off) for off in EASTER_OFFSETS)
-    return F.filter(F.array(*dates), lambda x: x.isNotNull())
+    return F.array(*dates)
+
+
+def holiday_dates(year: str | Column) -> Column:
+    """Array of the holiday dates of an integer year column."""
+    return F.filter(holiday_slots(year), lambda x: x.isNotNull())
+
+
+def is_holiday(day: str | Column) -> Column:
+    """True when a date is a public holiday of its own year, never NULL."""
+    d = _col(day)
+    return F.coalesce(F.array_contains(holiday_slots(F.year(d)), d), F.lit(False))
 
 
 def day_key(c: str | Column) -> Column:

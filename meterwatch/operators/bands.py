@@ -32,7 +32,12 @@ def client_bands(raw: DataFrame, client: str = "client", value: str = "volume")
     Rows that cleaning drops later still shape the band; NULL and NaN volumes are skipped; a
     client without any volume gets NULL bounds.
     """
-    typed = cast_measures(raw.select(client, value), [value])
+    return client_bands_typed(cast_measures(raw.select(client, value), [value]), client, value)
+
+
+def client_bands_typed(typed: DataFrame, client: str = "client", value: str = "volume") -> DataFrame:
+    """``client_bands`` over rows whose volume is already a double column."""
+    typed = typed.select(client, value)
     clients = typed.select(client).distinct()
     bands = exact_percentiles(typed, [client], value, BAND)
     return clients.join(bands, client, "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.functions.calendar import holiday_dates
+from meterwatch.functions.calendar import holiday_dates, is_holiday
 
 
 def distinct_years(readings: DataFrame, ts: str = "ts") -> DataFrame:
@@ -39,10 +39,7 @@ def holiday_flag(
     year and is broadcast unless the caller opts out.
     """
     if calendar is None:
-        day = F.to_date(F.col(ts))
-        return readings.withColumn(
-            "is_holiday", F.coalesce(F.array_contains(holiday_dates(F.year(day)), day), F.lit(False))
-        )
+        return readings.withColumn("is_holiday", is_holiday(F.to_date(F.col(ts))))
     days = calendar.select(F.col(date_col).cast("date").alias("_holiday")).distinct()
     days = F.broadcast(days) if broadcast_calendar else days
     joined = readings.join(days, F.to_date(F.col(ts)) == F.col("_holiday"), "left")

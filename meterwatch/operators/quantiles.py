@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwatch.functions.parsing import is_present
-from meterwatch.session import cut_lineage
+from meterwatch.session import cut_lineage, stage
 
 _STATE = ["target", "lo", "hi", "r", "m"]
 
@@ -34,6 +34,11 @@ def _present(df: DataFrame, value: str) -> DataFrame:
     return df.where(is_present(value))
 
 
+def _staged_values(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The present (keys, value) pairs, stored once so that every refinement pass scans them."""
+    return stage(_present(values.select(*keys, value), value), "quantile-values")
+
+
 def group_stats(values: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: n present values, their minimum and maximum."""
     return _present(values, value).groupBy(*keys).agg(
@@ -123,6 +128,7 @@ def exact_percentiles(
     NULL and NaN values are skipped.  Groups without a value are absent from the result.
     Returns ``keys`` and one column per name of ``qs``.
     """
+    values = _staged_values(values, keys, value)
     stats = cut_lineage(group_stats(values, keys, value))
     parts = []
     for name, q in qs.items():
@@ -153,6 +159,7 @@ def interpolated_quantile_by_group(
     ``fractions`` holds ``keys`` and ``fraction``; the result holds ``keys``, the fraction and
     ``quantile``.
     """
+    values = _staged_values(values, keys, value)
     stats = cut_lineage(group_stats(values, keys, value).join(fractions, keys))
     pos = F.col(fraction).cast("double") * (F.col("n") - 1).cast("double")
     base = stats.withColumn("_pos", pos)
@@ -174,6 +181,7 @@ def discrete_percentiles(
 
     q·n is computed in exact decimal arithmetic, so 0.1 · 30 is 3, not 3.0000000000000004.
     """
+    values = _staged_values(values, keys, value)
     stats = cut_lineage(group_stats(values, keys, value))
     parts = []
     for name, q in qs.items():

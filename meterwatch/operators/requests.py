@@ -37,7 +37,7 @@ def validate_requests(
             problems.append(F.when(F.col(f"_{f}") < minimum, F.lit(f"{f}: below {minimum}")))
     error = F.when(
         F.col("_j").isNull() | F.col(body).isNull(), F.lit("body is not a JSON object")
-    ).otherwise(F.concat_ws("; ", F.filter(F.array(*problems), lambda x: x.isNotNull())))
+    ).otherwise(F.concat_ws("; ", *problems))
     df = df.withColumn("error", F.when(error != "", error))
     ok = F.col("error").isNull()
     return df.select(

@@ -15,10 +15,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch import schemas
-from meterwatch.operators.bands import band_label, client_bands
-from meterwatch.operators.cleaning import drop_incomplete, lowercase_columns, require_rows, type_readings
+from meterwatch.operators.bands import band_label, client_bands, client_bands_typed
+from meterwatch.operators.cleaning import (
+    READING_COLUMNS,
+    drop_incomplete,
+    lowercase_columns,
+    type_readings,
+    valid_condition,
+)
 from meterwatch.operators.holidays import calendar_parts, holiday_flag
 from meterwatch.operators.smoothing import moving_average
+from meterwatch.session import stage
 from meterwatch.sources.layers import layer_scan, write_layer
 
 
@@ -83,17 +90,29 @@ def build_trusted(
     out_path: str,
     run_date: str | None = None,
     mode: str = "overwrite",
-    **kw,
+    preceding: int = 4,
+    following: int = 3,
+    calendar: DataFrame | None = None,
+    block_rows: int = 1 << 16,
 ) -> tuple[DataFrame, StageCounts]:
     """Write the trusted layer for one run date and return (its rows as read back, counts).
 
-    Refuses to write when no valid reading remains.  ``overwrite`` replaces the run date's
-    partition; ``append`` adds to it.
+    The raw text is typed once: the typed rows, with a validity flag, are stored as Parquet in a
+    run folder of the shared root, and the band, the counts and the enrichment all read that
+    store.  Refuses to write when no valid reading remains.  ``overwrite`` replaces the run
+    date's partition; ``append`` adds to it.
     """
     date = run_date_or_today(run_date)
-    require_rows(drop_incomplete(type_readings(raw)), "trusted layer")
-    obs = (Observation("loaded"), Observation("valid"))
-    rows = trusted_rows(raw, date, observations=obs, **kw)
-    write_layer(rows, out_path, mode)
-    counts = StageCounts(obs[0].get.get("loaded", 0), obs[1].get.get("valid", 0))
+    flag = valid_condition(("client", "ts", *schemas.MEASURES))
+    typed = stage(type_readings(raw).withColumn("_valid", flag), "typed-readings")
+    totals = typed.agg(F.count(F.lit(1)).alias("loaded"), F.count_if("_valid").alias("valid")).first()
+    counts = StageCounts(int(totals["loaded"]), int(totals["valid"]))
+    if counts.valid == 0:
+        raise ValueError("refusing to write an empty trusted layer")
+    bands = client_bands_typed(typed)
+    valid = typed.where("_valid").select(*READING_COLUMNS)
+    rows = enrich_readings(
+        valid, bands, date, ["ts", "client", "reading_id"], preceding, following, calendar, block_rows
+    )
+    write_layer(lowercase_columns(rows.select(*schemas.TRUSTED_COLUMNS)), out_path, mode)
     return layer_scan(spark, out_path, schemas.TRUSTED, date), counts

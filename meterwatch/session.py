@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -68,3 +69,32 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("meterwatch", os.path.relpath(full, pkg_dir)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def spread(df):
+    """Spread a table scan over the session's cores when it yields fewer partitions than that.
+
+    A table stored as one large Parquet row group scans as a single task; spreading it once lets
+    the typing and all later steps use every core.  Rows are placed by a hash of the whole row,
+    which needs no sort and gives the same placement when a task is retried.  A scan with at
+    least as many partitions as cores is returned unchanged, so on a cluster reading many files
+    this adds no shuffle.  Call it on a scan: counting partitions of a plan that shuffles would
+    run that shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.xxhash64(*df.columns))
+    return df
+
+
+def stage(df, name: str):
+    """Write an intermediate result as Parquet in a new folder of the shared root; read it back.
+
+    Used where several passes read the same derived rows: they then scan compact typed columns
+    instead of recomputing the rows from the raw text, and a lost executor re-reads the stored
+    files rather than recomputing a long lineage.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

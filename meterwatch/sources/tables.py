@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwatch import schemas
+from meterwatch.session import spread
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    return spread(spark.read.schema(schema).parquet(path))
 
 
 def read_meter_readings(spark: SparkSession, path: str) -> DataFrame:
