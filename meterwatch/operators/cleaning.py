@@ -14,8 +14,14 @@ READING_COLUMNS = ["reading_id", "client", "ts", *MEASURES]
 
 
 def cast_measures(raw: DataFrame, measures: Iterable[str] = MEASURES) -> DataFrame:
-    """Replace measure text columns with doubles (NULL for non-numbers, NaN for 'NaN')."""
-    return raw.withColumns({m: cast_number(m) for m in measures})
+    """Replace measure text columns with doubles (NULL for non-numbers, NaN for 'NaN').
+
+    Columns that are numeric already (a typed layer) are only widened to double.
+    """
+    types = dict(raw.dtypes)
+    return raw.withColumns(
+        {m: F.col(m).cast("double") if types.get(m) != "string" else cast_number(m) for m in measures}
+    )
 
 
 def type_readings(raw: DataFrame, ts: str = "ts", measures: Iterable[str] = MEASURES) -> DataFrame:
