@@ -21,7 +21,7 @@ from meterwatch.plans.refined import Z_PROFILE, build_refined as _build_refined
 from meterwatch.plans.scoring import LoadedModel, predict_requests, score_readings as _score_readings
 from meterwatch.plans.training import train_detectors as _train
 from meterwatch.plans.trusted import build_trusted as _build_trusted
-from meterwatch.plans.trusted import enrich_readings, run_date_or_today
+from meterwatch.plans.trusted import enrich_readings, labelled_readings, run_date_or_today
 from meterwatch.session import new_folder
 from meterwatch.sources import layers, workbooks
 from meterwatch.sources.models import load_model, save_model
@@ -94,14 +94,12 @@ def client_bands_approx(spark, data_dir):
 
 
 def band_label(spark, data_dir):
-    r = raw(spark, data_dir)
-    labelled = bands.band_label(cleaning.valid_readings(r), bands.client_bands(r))
+    labelled = labelled_readings(raw(spark, data_dir))
     return labelled.select("reading_id", "client", "volume", "p10", "p90", "anomaly_label", "anomaly_flag")
 
 
 def flagged_readings_by_client(spark, data_dir):
-    r = raw(spark, data_dir)
-    return reports.flagged_readings_by_client(bands.band_label(cleaning.valid_readings(r), bands.client_bands(r)))
+    return reports.flagged_readings_by_client(labelled_readings(raw(spark, data_dir)))
 
 
 def moving_average(spark, data_dir):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwatch.functions.parsing import is_present
-from meterwatch.session import cut_lineage, stage
+from meterwatch.session import cut_lineage
 
 _STATE = ["target", "lo", "hi", "r", "m"]
 
@@ -34,11 +34,6 @@ def _present(df: DataFrame, value: str) -> DataFrame:
     return df.where(is_present(value))
 
 
-def _staged_values(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """The present (keys, value) pairs, stored once so that every refinement pass scans them."""
-    return stage(_present(values.select(*keys, value), value), "quantile-values")
-
-
 def group_stats(values: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: n present values, their minimum and maximum."""
     return _present(values, value).groupBy(*keys).agg(
@@ -102,14 +97,23 @@ def values_at_ranks(
     single = state.where(F.col("lo") == F.col("hi")).select(
         *keys, "target", F.col("lo").alias("value")
     )
-    ranged = state.where(F.col("lo") < F.col("hi"))
-    rows = vals.join(ranged.select(*keys, "target", "lo", "hi", "r"), keys).where(
+    # Targets that share a range (all ranks of a group that needed no narrowing) share one
+    # ranking: each row is ranked once per distinct range, then matched to those targets' ranks.
+    ranges = (
+        state.where(F.col("lo") < F.col("hi"))
+        .groupBy(*keys, "lo", "hi")
+        .agg(F.collect_list(F.struct("target", "r")).alias("_t"))
+    )
+    rows = vals.join(ranges.select(*keys, "lo", "hi"), keys).where(
         F.col("_v").between(F.col("lo"), F.col("hi"))
     )
-    w = Window.partitionBy(*keys, "target").orderBy("_v")
+    w = Window.partitionBy(*keys, "lo", "hi").orderBy("_v")
+    ranked = rows.withColumn("_rn", (F.row_number().over(w) - 1).cast("long"))
     picked = (
-        rows.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == F.col("r") + 1)
+        ranked.join(ranges, [*keys, "lo", "hi"])
+        .where(F.array_contains(F.col("_t.r"), F.col("_rn")))
+        .select(*keys, "_v", "_rn", F.inline("_t"))
+        .where(F.col("r") == F.col("_rn"))
         .select(*keys, "target", F.col("_v").alias("value"))
     )
     return single.unionByName(picked)
@@ -128,7 +132,6 @@ def exact_percentiles(
     NULL and NaN values are skipped.  Groups without a value are absent from the result.
     Returns ``keys`` and one column per name of ``qs``.
     """
-    values = _staged_values(values, keys, value)
     stats = cut_lineage(group_stats(values, keys, value))
     parts = []
     for name, q in qs.items():
@@ -159,7 +162,6 @@ def interpolated_quantile_by_group(
     ``fractions`` holds ``keys`` and ``fraction``; the result holds ``keys``, the fraction and
     ``quantile``.
     """
-    values = _staged_values(values, keys, value)
     stats = cut_lineage(group_stats(values, keys, value).join(fractions, keys))
     pos = F.col(fraction).cast("double") * (F.col("n") - 1).cast("double")
     base = stats.withColumn("_pos", pos)
@@ -181,7 +183,6 @@ def discrete_percentiles(
 
     q·n is computed in exact decimal arithmetic, so 0.1 · 30 is 3, not 3.0000000000000004.
     """
-    values = _staged_values(values, keys, value)
     stats = cut_lineage(group_stats(values, keys, value))
     parts = []
     for name, q in qs.items():

@@ -12,11 +12,13 @@ the mean of its members and every client is nearest its own centre.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from meterwatch.schemas import MEASURES
 
@@ -83,15 +85,20 @@ def fit_segments(
     starts: int = 10,
     seed: int = 42,
     max_iter: int = 300,
-    partitions: int = 8,
+    partitions: int | None = None,
     key: str = "client",
+    parallel_starts: int = 4,
 ) -> DataFrame:
     """k-means over one point per ``key``: best of ``starts`` seeded runs, lowest total cost.
 
     Returns (cluster, center, members, cost), clusters numbered by sorted centre.  Fewer points
-    than ``k`` is an error.
+    than ``k`` is an error.  The points are hash-partitioned by ``key`` into ``partitions``
+    partitions (the session's shuffle partitions by default), so a run does not depend on how
+    the input arrived.
     """
     spark = points.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = points.count()
     if n < k:
         raise ValueError(f"k-means needs at least k={k} points, got {n}")
@@ -102,13 +109,16 @@ def fit_segments(
         .withColumn("features", array_to_vector(F.array(*[F.col(f).cast("double") for f in features])))
         .persist()
     )
-    best = None
-    for s in range(starts):
+    def fit_start(s: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=k, seed=seed + s, maxIter=max_iter, initMode="k-means||", tol=1e-9).fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
-    centers = best[1]
+        return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
+
+    # The starts are independent fits of the same cached points; running them from a few threads
+    # lets their small jobs share the cluster instead of waiting on each other.  The lowest cost
+    # wins, the earliest start on a tie, as in a sequential loop.
+    with ThreadPoolExecutor(max_workers=max(1, min(starts, parallel_starts))) as pool:
+        fits = list(pool.map(inheritable_thread_target(spark)(fit_start), range(starts)))
+    centers = min(fits, key=lambda f: f[0])[1]
     if len(centers) < k:
         data.unpersist()
         raise ValueError(f"k-means found only {len(centers)} distinct centres for k={k}")

@@ -78,6 +78,22 @@ def trusted_rows(
     return lowercase_columns(df.select(*schemas.TRUSTED_COLUMNS))
 
 
+def typed_readings(raw: DataFrame) -> DataFrame:
+    """The reading columns of raw rows, typed once and stored in a run folder of the shared root.
+
+    ``_valid`` marks the rows that cleaning keeps; the other rows stay because they still shape
+    their client's volume band.
+    """
+    flag = valid_condition(("client", "ts", *schemas.MEASURES))
+    typed = type_readings(raw).select(*READING_COLUMNS, flag.alias("_valid"))
+    return stage(typed, "typed-readings")
+
+
+def labelled_readings(raw: DataFrame) -> DataFrame:
+    """Valid readings with their client's exact p10-p90 volume band and the band label."""
+    return band_label(drop_incomplete(type_readings(raw)), client_bands(raw))
+
+
 @dataclass
 class StageCounts:
     loaded: int
@@ -103,8 +119,7 @@ def build_trusted(
     date's partition; ``append`` adds to it.
     """
     date = run_date_or_today(run_date)
-    flag = valid_condition(("client", "ts", *schemas.MEASURES))
-    typed = stage(type_readings(raw).withColumn("_valid", flag), "typed-readings")
+    typed = typed_readings(raw)
     totals = typed.agg(F.count(F.lit(1)).alias("loaded"), F.count_if("_valid").alias("valid")).first()
     counts = StageCounts(int(totals["loaded"]), int(totals["valid"]))
     if counts.valid == 0:

@@ -71,19 +71,20 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def spread(df):
+def spread(df, by: list[str]):
     """Spread a table scan over the session's cores when it yields fewer partitions than that.
 
     A table stored as one large Parquet row group scans as a single task; spreading it once lets
-    the typing and all later steps use every core.  Rows are placed by a hash of the whole row,
-    which needs no sort and gives the same placement when a task is retried.  A scan with at
-    least as many partitions as cores is returned unchanged, so on a cluster reading many files
-    this adds no shuffle.  Call it on a scan: counting partitions of a plan that shuffles would
-    run that shuffle.
+    the typing and all later steps use every core.  Rows are placed by a hash of the ``by``
+    columns (a row id), which needs no sort, gives the same placement when a task is retried and
+    still lets later projections prune the other columns at the scan.  A scan with at least as
+    many partitions as cores is returned unchanged, so on a cluster reading many files this adds
+    no shuffle.  Call it on a scan: counting partitions of a plan that shuffles would run that
+    shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*df.columns))
+        return df.repartition(cores, F.xxhash64(*by))
     return df
 
 

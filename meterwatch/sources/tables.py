@@ -9,12 +9,12 @@ from meterwatch.session import spread
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spread(spark.read.schema(schema).parquet(path))
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_meter_readings(spark: SparkSession, path: str) -> DataFrame:
     """Landed sheet rows: one row per data row of a client's sheet, cells kept as text."""
-    return _read(spark, path, schemas.METER_READINGS)
+    return spread(_read(spark, path, schemas.METER_READINGS), ["reading_id"])
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +24,7 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_score_requests(spark: SparkSession, path: str) -> DataFrame:
     """Prediction requests with their JSON bodies."""
-    return _read(spark, path, schemas.SCORE_REQUESTS)
+    return spread(_read(spark, path, schemas.SCORE_REQUESTS), ["request_id"])
 
 
 def table_path(root: str, name: str) -> str:
