@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterwatch.llm import bpe
+from meterwatch.llm import bpe, decontamination
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +26,17 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 def token_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, with fingerprints of its token ids and of the text decoded from them."""
     return bpe.round_trip(table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie inside a passage of ten words or more of a benchmark item, and which items occur."""
+    report = decontamination.contamination_report(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.transform("matches", lambda m: m["item_id"]))
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("matches").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
