@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch.llm import bpe, decontamination
+from meterwatch.llm.line_dedup import LineIndex
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +41,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document, how many of them ten documents or more share, and a fingerprint of the text without those."""
+    docs = table(spark, data_dir, "documents")
+    report = LineIndex(spark, min_docs=10).add(docs).report(docs)
+    return report.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))

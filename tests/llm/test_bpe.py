@@ -48,7 +48,7 @@ def test_worker_memory_is_bounded(tokenizer, library, monkeypatch):
         encoder = bpe.BytePairEncoder(file.read())
     for text in odd_texts()[:300]:
         assert ids(encoder, text) == library.encode(text, add_special_tokens=False).ids
-        assert len(encoder.known) <= 20 + len(text)
+        assert len(encoder.known) <= 20 + 41  # a text has 41 words at most here
 
 
 def test_tables_make_the_round_trip(spark, documents, tokenizer, library):
