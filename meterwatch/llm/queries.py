@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwatch.llm import bpe, decontamination
+from meterwatch.llm import bpe, decontamination, quality_rules, secret_scan, url_filter
 from meterwatch.llm.line_dedup import LineIndex
+from meterwatch.session import new_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +49,34 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     report = LineIndex(spark, min_docs=10).add(docs).report(docs)
     return report.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+#: Which pages to take, by host and beginning of the path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by the longest rule that fits its URL."""
+    return url_filter.judge(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: counts by kind, and the places of all of them."""
+    docs = table(spark, data_dir, "documents")
+    found = secret_scan.scan(docs, new_folder(spark, "secret-ledger"))
+    spans = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    kinds = F.transform("findings", lambda f: f["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES]
+    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of each document's words, symbols and lines, and whether they pass the quality thresholds."""
+    judged = quality_rules.judge(table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
