@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwatch.llm import bpe, decontamination, quality_rules, secret_scan, url_filter
+from meterwatch.llm import bpe, decontamination, quality_model, quality_rules, secret_scan, toxicity, url_filter
 from meterwatch.llm.line_dedup import LineIndex
 from meterwatch.session import new_folder
 
@@ -80,3 +80,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of each document's words, symbols and lines, and whether they pass the quality thresholds."""
     judged = quality_rules.judge(table(spark, data_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def fold(folds: int) -> Column:
+    """The fold of a document, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is a good one, learned from the labelled documents outside fold 0 of 5."""
+    docs, held_out = table(spark, data_dir, "documents"), fold(5) == 0
+    model = quality_model.train(docs, table(spark, data_dir, "labels"), ~held_out)
+    scored = quality_model.with_features(docs).select("doc_id", held_out.alias("held_out"), model.score(F.col("features")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled documents outside fold 1 of 3."""
+    docs, held_out = table(spark, data_dir, "documents"), fold(3) == 1
+    machine = toxicity.train(docs, table(spark, data_dir, "labels"), ~held_out)
+    return toxicity.score(docs, machine).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
