@@ -105,7 +105,7 @@ class RuleModel:
         return 1 / (1 + F.exp(-total))
 
 
-def fit(examples: DataFrame, trees: int = 20, depth: int = 3, penalty: float = 0.001, seed: int = 7) -> RuleModel:
+def fit(examples: DataFrame, trees: int = 30, depth: int = 4, penalty: float = 0.0002, seed: int = 7) -> RuleModel:
     """Fit on the columns ``features`` and ``label`` (0 or 1)."""
     counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     good, total = counts.get(1.0, 0), sum(counts.values())

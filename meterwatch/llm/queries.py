@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterwatch.llm import bpe, decontamination, quality_model, quality_rules, secret_scan, toxicity, url_filter
 from meterwatch.llm.line_dedup import LineIndex
+from meterwatch.llm.near_dedup import near_duplicates
 from meterwatch.session import new_folder
 
 
@@ -100,3 +101,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = table(spark, data_dir, "documents"), fold(3) == 1
     machine = toxicity.train(docs, table(spark, data_dir, "labels"), ~held_out)
     return toxicity.score(docs, machine).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest id, which is the one to keep."""
+    found = near_duplicates(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

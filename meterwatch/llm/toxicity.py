@@ -1,7 +1,7 @@
 """Toxicity classifier: a factorization machine over hashed terms.
 
 A text's terms are its words and the beginnings of its words, hashed into buckets, so inflected and joined
-forms share terms. The buckets that tell toxic from other texts best become features. Besides a weight for
+forms share terms. The buckets that are most typical of toxic texts become features. Besides a weight for
 each feature, the machine learns a short vector for each; the product of two vectors weighs the pair,
 which catches words that are harmless alone.
 
@@ -85,15 +85,15 @@ def fit_machine(presence: np.ndarray, labels: np.ndarray, steps: int = 400, rate
     ``presence`` has a row for each text and a column for each feature, of 0 and 1.
     """
     rng = np.random.default_rng(seed)
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    width = presence.shape[1]
-    values = np.concatenate([[math.log(share / (1 - share))], np.zeros(width), rng.normal(0, 0.05, width * FACTORS)]).astype("f4")
+    width, toxic = presence.shape[1], labels.sum()
+    weight = np.where(labels > 0, 0.5 / toxic, 0.5 / (len(labels) - toxic))  # both kinds count the same
+    values = np.concatenate([np.zeros(width + 1), rng.normal(0, 0.05, width * FACTORS)]).astype("f4")
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         weights, vectors = values[1 : width + 1], values[width + 1 :].reshape(width, FACTORS)
         sums = presence @ vectors
         total = values[0] + presence @ weights + ((sums**2).sum(1) - presence @ (vectors**2).sum(1)) / 2
-        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels) / len(labels)
+        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels) * weight
         on_weights = presence.T @ error
         on_vectors = presence.T @ (error[:, None] * sums) - vectors * on_weights[:, None]
         slope = np.concatenate([[error.sum()], on_weights, on_vectors.ravel()]) + decay * values * (np.arange(len(values)) > 0)
@@ -128,8 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc
         toxic, other = (totals["toxic"], totals["other"]) if totals else (0, 0)
         return FactorizationMachine(math.log((toxic + 1) / (other + 1)), {}, np.zeros(0), np.zeros((0, FACTORS)))
     odds = F.log((F.col("toxic") + 0.5) / (totals["toxic"] + 1)) - F.log((F.col("other") + 0.5) / (totals["other"] + 1))
-    telling = F.abs(odds) * F.sqrt(F.least(F.col("toxic") + F.col("other"), F.lit(totals["toxic"])))
-    chosen = counts.where("bucket >= 0 and toxic + other >= 3").orderBy(telling.desc(), "bucket").limit(FEATURES).select("bucket").collect()
+    chosen = counts.where((F.col("bucket") >= 0) & (F.col("toxic") >= 3) & (odds > 0)).orderBy((odds * F.sqrt("toxic")).desc(), "bucket").limit(FEATURES).select("bucket").collect()
     machine = FactorizationMachine(0.0, {r["bucket"]: i for i, r in enumerate(chosen)}, np.zeros(0), np.zeros((0, FACTORS)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
