@@ -11,6 +11,7 @@ score like any other. Without labels of both kinds every text gets the same scor
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -18,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.llm.quality_rules import statistics
+from meterwatch.llm.quality_rules import let, statistics
 from meterwatch.session import stage
 
 #: Labelled rows that a model is fitted on, at most (about: rows are taken by hash).
@@ -36,9 +37,9 @@ FEATURES = [
 ]
 
 
-def with_features(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with one more column, ``features``, an array of the numbers that FEATURES names."""
-    content = F.coalesce(F.col(text), F.lit(""))
+def features_of(text: Column) -> Column:
+    """An array of the numbers that FEATURES names."""
+    content = F.coalesce(text, F.lit(""))
     measured = F.struct(
         statistics(content).alias("s"),
         F.regexp_count(content, F.lit(r"\p{Lu}")).alias("capitals"),
@@ -58,7 +59,7 @@ def with_features(docs: DataFrame, text: str = "text") -> DataFrame:
             m["marks"] / words,
         )
 
-    return docs.withColumn("features", F.get(F.transform(F.array(measured), numbers), F.lit(0)))
+    return let(measured, numbers)
 
 
 #: By feature number: the value is above the first and at most the second.
@@ -105,13 +106,16 @@ class RuleModel:
         return 1 / (1 + F.exp(-total))
 
 
+def score_of(text: Column, model: RuleModel) -> Column:
+    """The model as one expression over a text."""
+    return let(features_of(text), model.score)
+
+
 def fit(examples: DataFrame, trees: int = 30, depth: int = 4, penalty: float = 0.0002, seed: int = 7) -> RuleModel:
     """Fit on the columns ``features`` and ``label`` (0 or 1)."""
     counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     good, total = counts.get(1.0, 0), sum(counts.values())
     if len(counts) < 2:
-        import math
-
         return RuleModel(math.log((good + 1) / (total - good + 1)))
     vectors = examples.select("label", "features", array_to_vector("features").alias("vector"))
     forest = RandomForestClassifier(featuresCol="vector", numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed).fit(vectors)
@@ -126,5 +130,5 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc
     marked = labels.where(may_learn & F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(key, F.col(label).cast("double").alias("label"))
     share = min(1.0, TRAIN_ROWS / max(marked.count(), 1))
     taken = F.pmod(F.xxhash64(F.lit("quality"), key), F.lit(1_000_000)) < int(share * 1_000_000)
-    measured = with_features(docs.where(may_learn & taken).select(F.col(key), F.col(text)), text).select(key, "features")
+    measured = docs.where(may_learn & taken).select(F.col(key), features_of(F.col(text)).alias("features"))
     return fit(stage(measured.join(marked.where(taken), key).select("features", "label"), "quality-examples"))

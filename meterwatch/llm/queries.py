@@ -92,7 +92,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is a good one, learned from the labelled documents outside fold 0 of 5."""
     docs, held_out = table(spark, data_dir, "documents"), fold(5) == 0
     model = quality_model.train(docs, table(spark, data_dir, "labels"), ~held_out)
-    scored = quality_model.with_features(docs).select("doc_id", held_out.alias("held_out"), model.score(F.col("features")).alias("score"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.score_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
