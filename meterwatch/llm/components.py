@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the smaller ones, until every component is a star. The number of edges never grows, and rounds grow
     with the logarithm of the longest path. Each round is written to the shared folder.
     """
-    links = _ordered(edges)
+    links = stage(_ordered(edges), "components")  # read several times in a round
     before = None
     while True:
         both = links.union(links.select("b", "a")).toDF("node", "other")
