@@ -23,10 +23,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.llm.components import connected_components
+from meterwatch.llm.url_filter import build_level
 from meterwatch.session import ship_package, stage
 
 WORDS = 5
@@ -41,6 +42,9 @@ ALIKE = 14
 #: Documents that a task compares with as many others.
 BLOCK = 400
 
+#: Ids that a filter of texts is made for, at most.
+FILTERED_IDS = 2_000_000
+
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**62, 2 * KEYS * HASHES).astype("u8") * 2 + 1
 _OFFSETS = _random.integers(0, 2**62, 2 * KEYS * HASHES).astype("u8")
@@ -181,6 +185,14 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         yield rest
 
 
+def _may_be_in(clusters: DataFrame) -> Column:
+    """A filter that spares most texts without a cluster the way to the join. It only saves work, so it has a greatest size."""
+    count = clusters.count()
+    if not 0 < count <= FILTERED_IDS:
+        return F.lit(True)
+    return build_level(clusters.select(F.col("id").alias("key")), count, 0.02, 0).reports(F.col("id"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: the key, ``n_shingles`` (size of the set) and ``component_id``, the smallest key of its group."""
     ship_package(docs.sparkSession)
@@ -201,7 +213,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     clusters = connected_components(compare(met.select("place", "members", "id", "data"), alike))
 
     sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
-    members = clusters.join(sizes, "component").join(texts, "id").select(F.col("component").alias("place"), "members", "id", "text")
+    clusters = stage(clusters.join(sizes, "component"), "clusters")
+    members = clusters.join(texts.where(_may_be_in(clusters)), "id").select(F.col("component").alias("place"), "members", "id", "text")
     groups = connected_components(compare(members.mapInArrow(_sets, "place long, members long, id long, data binary"), linked))
 
     named = distinct.join(groups, "id", "left").select("print", F.coalesce("component", "id").alias("component_id"))
