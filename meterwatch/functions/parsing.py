@@ -23,13 +23,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(text: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def parse_timestamp(c: str | Column) -> Column:
     """Wall-clock ``timestamp_ntz`` from reading-time text; NULL when the text is no date-time.
 
     Surrounding white space is ignored.  A date alone gives midnight.  Day-first dates,
     spreadsheet error texts and impossible dates (for example 30 February) give NULL.
     """
-    text = F.trim(_col(c).cast("string"))
+    text = strip(_col(c).cast("string"))
     iso = F.regexp_replace(text, "T", " ")
     return F.when(text.rlike(TIMESTAMP_PATTERN), iso.try_cast("timestamp_ntz")).cast(
         "timestamp_ntz"
@@ -41,7 +46,7 @@ def cast_number(c: str | Column) -> Column:
 
     Decimal commas, spreadsheet error texts and empty cells are not numbers.
     """
-    text = F.trim(_col(c).cast("string"))
+    text = strip(_col(c).cast("string"))
     return (
         F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
         .when(text == "NaN", F.lit(float("nan")))

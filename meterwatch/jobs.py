@@ -28,7 +28,7 @@ from meterwatch.sources.models import load_model, save_model
 from meterwatch.sources.tables import read_meter_readings, read_score_requests, read_workbook_files, table_path
 from meterwatch.streaming import readings as stream_readings
 from meterwatch.streaming.requests import stream_predictions
-from meterwatch.streaming.sources import meter_reading_stream, request_stream
+from meterwatch.streaming.sources import meter_reading_stream, request_stream, stream_path
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def build_trusted_from_workbooks(spark, data_dir, run_date: str | None = None):
     out_path = new_folder(spark, "trusted-workbooks")
     layers.write_layer(cleaning.lowercase_columns(enriched.select(*cols)), out_path)
     decoded.unpersist()
-    return spark.read.parquet(out_path).where(F.col("processing_date") == date)
+    return layers.read_layer(spark, out_path).where(F.col("processing_date") == date)
 
 
 def workbook_scan(spark, data_dir):
@@ -322,7 +322,7 @@ def predict_stream(spark, data_dir):
     _t, _r, model_root = trained(spark, data_dir)
     model = LoadedModel(load_model(spark, model_root))
     sink, ck = new_folder(spark, "prediction-stream"), new_folder(spark, "prediction-stream-checkpoint")
-    q = stream_predictions(request_stream(spark, data_dir, "score_requests*.parquet"), model, sink, ck)
+    q = stream_predictions(request_stream(spark, stream_path(data_dir, "score_requests")), model, sink, ck)
     q.awaitTermination()
     return spark.read.schema(
         "request_id bigint, cluster int, score double, prediction int, error string, response string"
@@ -334,7 +334,7 @@ def predict_stream(spark, data_dir):
 
 def stream_clean_readings(spark, data_dir):
     sink, ck = new_folder(spark, "clean-stream"), new_folder(spark, "clean-stream-checkpoint")
-    q = stream_readings.stream_clean_readings(meter_reading_stream(spark, data_dir, "meter_readings*.parquet"), sink, ck)
+    q = stream_readings.stream_clean_readings(meter_reading_stream(spark, stream_path(data_dir, "meter_readings")), sink, ck)
     q.awaitTermination()
     return spark.read.parquet(sink)
 
@@ -345,7 +345,7 @@ def stream_band_label(spark, data_dir):
     static = spark.read.parquet(fixed)
     sink, ck = new_folder(spark, "band-stream"), new_folder(spark, "band-stream-checkpoint")
     q = stream_readings.stream_band_label(
-        meter_reading_stream(spark, data_dir, "meter_readings*.parquet"), static, sink, ck
+        meter_reading_stream(spark, stream_path(data_dir, "meter_readings")), static, sink, ck
     )
     q.awaitTermination()
     return spark.read.parquet(sink)
@@ -353,6 +353,6 @@ def stream_band_label(spark, data_dir):
 
 def stream_stage_counts(spark, data_dir):
     sink, ck = new_folder(spark, "stage-count-stream"), new_folder(spark, "stage-count-stream-checkpoint")
-    q = stream_readings.stream_stage_counts(meter_reading_stream(spark, data_dir, "meter_readings*.parquet"), sink, ck)
+    q = stream_readings.stream_stage_counts(meter_reading_stream(spark, stream_path(data_dir, "meter_readings")), sink, ck)
     q.awaitTermination()
     return stream_readings.current_stage_counts(spark, sink)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.functions.parsing import DECIMAL_PATTERN
+from meterwatch.functions.parsing import DECIMAL_PATTERN, strip
 
 REQUEST_FIELDS = ("presion", "temperatura", "volumen")
-FIELD_SCHEMA = ", ".join(f"{f} string" for f in REQUEST_FIELDS)
+FIELD_SCHEMA = ", ".join(f"{f}: string" for f in REQUEST_FIELDS)
 
 
 def validate_requests(
@@ -21,13 +21,12 @@ def validate_requests(
     The parse reads every field as text first, so a quoted "1.5" is kept and '25,5' is refused.
     Extra fields are ignored.  With ``minimum`` (0 for the form), smaller values are errors.
     """
-    text = F.trim(F.col(body))
-    is_object = text.startswith("{")
-    parsed = F.from_json(F.col(body), FIELD_SCHEMA)
-    df = requests.withColumn("_j", F.when(is_object, parsed))
+    # As the only element of an array, a body can hold nothing but one JSON value.
+    parsed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<struct<{FIELD_SCHEMA}>>", {"allowSingleQuotes": "false"})
+    df = requests.withColumn("_a", parsed).withColumn("_j", F.when(F.size("_a") == 1, F.get("_a", F.lit(0)))).drop("_a")
     values, problems = {}, []
     for f in REQUEST_FIELDS:
-        raw = F.trim(F.col("_j")[f])
+        raw = strip(F.col("_j")[f])
         ok = raw.rlike(DECIMAL_PATTERN)
         values[f] = F.when(ok, raw.try_cast("double"))
         problems.append(F.when(~F.coalesce(ok, F.lit(False)), F.lit(f"{f}: missing or not a number")))

@@ -22,6 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _age(column: str, unit: str) -> Column:
+    """Wall-clock minutes or days since 1970, whatever the session's time zone."""
+    time = F.col(column)
+    days = F.datediff(F.to_date(time), F.lit("1970-01-01"))
+    return days if unit == "DAY" else days.cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
+
+
 def moving_average(
     df: DataFrame,
     value: str,
@@ -36,14 +43,14 @@ def moving_average(
     """Mean of ``value`` over the rows ``preceding`` before to ``following`` after each row.
 
     ``order`` must order rows totally (end it with a unique key); it and ``partition_by`` must
-    not be NULL.  ``bucket`` must not decrease along ``order``; the default truncates the first
-    order column to the minute.  The frame shrinks at both ends of a sequence.
+    not be NULL.  ``bucket`` must not decrease along ``order``; the default is the minute of the
+    first order column, a wall-clock time, or its day when there are partition keys.  The frame shrinks at both ends of a sequence.
     """
     order = list(order)
     keys = list(partition_by)
     if max(preceding, following) >= block_rows:
         raise ValueError("the frame must be shorter than a block")
-    bk = bucket if bucket is not None else F.date_trunc("minute", F.col(order[0]))
+    bk = bucket if bucket is not None else _age(order[0], "DAY" if keys else "MINUTE")
     d = df.withColumn("_bk", bk)
     counts = d.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)

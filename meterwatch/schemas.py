@@ -11,7 +11,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
-    TimestampType,
 )
 
 MEASURES = ("pressure", "temperature", "volume")
@@ -27,14 +26,14 @@ METER_READINGS = StructType(
         StructField("temperature", StringType()),
         StructField("volume", StringType()),
         StructField("note", StringType()),
-        StructField("delivered_at", TimestampType(), False),
+        StructField("delivered_at", TimestampNTZType(), False),
     ]
 )
 
 WORKBOOK_FILES = StructType(
     [
         StructField("path", StringType(), False),
-        StructField("modified_at", TimestampType(), False),
+        StructField("modified_at", TimestampNTZType(), False),
         StructField("size_bytes", LongType(), False),
         StructField("content", BinaryType(), False),
     ]
@@ -43,8 +42,8 @@ WORKBOOK_FILES = StructType(
 SCORE_REQUESTS = StructType(
     [
         StructField("request_id", LongType(), False),
-        StructField("received_at", TimestampType(), False),
-        StructField("sent_at", TimestampType()),
+        StructField("received_at", TimestampNTZType(), False),
+        StructField("sent_at", TimestampNTZType()),
         StructField("channel", StringType(), False),
         StructField("body", StringType()),
     ]

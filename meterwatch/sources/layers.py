@@ -26,9 +26,15 @@ def write_layer(df: DataFrame, path: str, mode: str = "overwrite", partition: st
     )
 
 
+def read_layer(spark: SparkSession, path: str, partition: str = PARTITION) -> DataFrame:
+    """All rows of a layer with the columns as written; the run date stays text."""
+    found = spark.read.option("mergeSchema", "true").parquet(path)
+    return found.withColumn(partition, F.col(partition).cast("string"))
+
+
 def latest_partition(spark: SparkSession, path: str, partition: str = PARTITION) -> str | None:
     """The greatest run date present under a layer folder (read from partition values only)."""
-    row = spark.read.parquet(path).select(F.max(partition)).first()
+    row = read_layer(spark, path, partition).select(F.max(partition)).first()
     return row[0] if row else None
 
 
@@ -69,7 +75,7 @@ def register_table(
     The schema is the one written, merged over every partition; columns added by later runs are
     added to the table, and a column whose type changed makes the schema merge fail.
     """
-    merged = spark.read.option("mergeSchema", "true").parquet(location).schema
+    merged = read_layer(spark, location, partition).schema
     loc = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
     name = f"`{database}`.`{table}`"

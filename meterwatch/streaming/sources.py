@@ -30,3 +30,11 @@ def meter_reading_stream(spark: SparkSession, path: str, name_glob: str | None =
 
 def request_stream(spark: SparkSession, path: str, name_glob: str | None = None, **kw) -> DataFrame:
     return file_stream(spark, path, schemas.SCORE_REQUESTS, name_glob, **kw)
+
+
+def stream_path(data_dir: str, table: str) -> str:
+    """Path of a table for a stream, which reads all of it whether it is one file or a folder of files.
+
+    A stream over a plain file path finds nothing; a name in braces is a pattern that only that name fits.
+    """
+    return f"{data_dir}/{{{table}.parquet}}"
