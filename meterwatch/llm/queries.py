@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwatch.llm import bpe, decontamination, quality_model, quality_rules, secret_scan, toxicity, url_filter
+from meterwatch.llm import bpe, decontamination, licences, quality_model, quality_rules, secret_scan, toxicity, url_filter
 from meterwatch.llm.line_dedup import LineIndex
 from meterwatch.llm.near_dedup import near_duplicates
 from meterwatch.session import new_folder
@@ -107,3 +107,8 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest id, which is the one to keep."""
     found = near_duplicates(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document's notices name."""
+    return licences.scan(table(spark, data_dir, "documents"))
