@@ -17,6 +17,7 @@ from meterwatch import schemas
 from meterwatch.operators import bands, cleaning, holidays, reports, segments, smoothing
 from meterwatch.operators.requests import validate_requests as _validate
 from meterwatch.operators.scaling import apply_scaler_values, fit_scaler, scaler_arrays
+from meterwatch.plans import trusted
 from meterwatch.plans.refined import Z_PROFILE, build_refined as _build_refined
 from meterwatch.plans.scoring import LoadedModel, predict_requests, score_readings as _score_readings
 from meterwatch.plans.training import train_detectors as _train
@@ -145,6 +146,10 @@ def fit_segments(spark, data_dir):
 # Layers ---------------------------------------------------------------------------------------
 
 
+def preview(spark, data_dir):
+    return trusted.preview(raw(spark, data_dir))
+
+
 def build_trusted(spark, data_dir, run_date: str | None = None):
     out, _counts = _build_trusted(spark, raw(spark, data_dir), new_folder(spark, "trusted"), run_date or _today())
     return out

@@ -94,6 +94,16 @@ def labelled_readings(raw: DataFrame) -> DataFrame:
     return band_label(drop_incomplete(type_readings(raw)), client_bands(raw))
 
 
+def preview(raw: DataFrame, n: int = 20) -> DataFrame:
+    """Labels of the ``n`` valid readings with the smallest ids, for a look before the layer is written.
+
+    Only the clients of those readings get bounds, from all of their raw rows.
+    """
+    shown = drop_incomplete(type_readings(raw)).orderBy("reading_id").limit(n)
+    clients = F.broadcast(shown.select("client").distinct())  # n at most
+    return band_label(shown, client_bands(raw.join(clients, "client", "left_semi"))).select("reading_id", "anomaly_label")
+
+
 @dataclass
 class StageCounts:
     loaded: int
