@@ -86,3 +86,10 @@ def is_holiday(day: str | Column) -> Column:
 def day_key(c: str | Column) -> Column:
     """Calendar day of a timestamp or date as ``yyyy-MM-dd`` text."""
     return F.date_format(_col(c), "yyyy-MM-dd")
+
+
+def wall_micros(c: str | Column) -> Column:
+    """Wall-clock microseconds since 1970 of a time without zone, whatever the session's time zone."""
+    t = _col(c)
+    minutes = F.datediff(F.to_date(t), F.lit("1970-01-01")).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")

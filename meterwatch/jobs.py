@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch import schemas
-from meterwatch.operators import bands, cleaning, holidays, reports, segments, smoothing
+from meterwatch.operators import bands, cleaning, history, holidays, reports, segments, smoothing
 from meterwatch.operators.requests import validate_requests as _validate
 from meterwatch.operators.scaling import apply_scaler_values, fit_scaler, scaler_arrays
 from meterwatch.plans import trusted
-from meterwatch.plans.refined import Z_PROFILE, build_refined as _build_refined
+from meterwatch.plans.refined import Z_PROFILE, build_refined as _build_refined, scaled_profiles, segment_model
 from meterwatch.plans.scoring import LoadedModel, predict_requests, score_readings as _score_readings
 from meterwatch.plans.training import train_detectors as _train
 from meterwatch.plans.trusted import build_trusted as _build_trusted
@@ -116,6 +116,18 @@ def holiday_volume_ratio(spark, data_dir):
     return reports.holiday_volume_ratio(holidays.holiday_flag(valid(spark, data_dir)))
 
 
+def anomaly_episodes(spark, data_dir):
+    return history.anomaly_episodes(labelled_readings(raw(spark, data_dir)))
+
+
+def client_gap_report(spark, data_dir):
+    return history.client_gap_report(valid(spark, data_dir))
+
+
+def late_readings(spark, data_dir):
+    return history.late_readings(raw(spark, data_dir))
+
+
 # Profiles and segments -------------------------------------------------------------------------
 
 
@@ -136,9 +148,10 @@ def standardize(spark, data_dir):
 
 
 def fit_segments(spark, data_dir):
-    scaled = standardize(spark, data_dir)
+    """Segments of the clients; the model, scaler included, is stored beside them."""
+    scaled, mean, scale = scaled_profiles(valid(spark, data_dir))
     fitted = segments.fit_segments(scaled, Z_PROFILE)
-    root = new_folder(spark, "segments")
+    root = save_model(segment_model(spark, mean, scale, segments.centers_of(fitted)), new_folder(spark, "segments"))
     fitted.write.parquet(f"{root}/segments")
     return spark.read.parquet(f"{root}/segments")
 

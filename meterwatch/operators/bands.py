@@ -19,6 +19,7 @@ from meterwatch.operators.quantiles import (
     discrete_percentiles,
     exact_percentiles,
 )
+from meterwatch.operators.skew import ROW_ID, join_salted, salt
 from meterwatch.schemas import MEASURES
 
 ANOMALOUS = "Anómalo"
@@ -26,18 +27,22 @@ NORMAL = "Normal"
 BAND = {"p10": 0.1, "p90": 0.9}
 
 
+def _row_id(df: DataFrame) -> list[str]:
+    return [ROW_ID] if ROW_ID in df.columns else []
+
+
 def client_bands(raw: DataFrame, client: str = "client", value: str = "volume") -> DataFrame:
     """Exact interpolated p10 and p90 of volume per client text, over all raw rows.
 
     Rows that cleaning drops later still shape the band; NULL and NaN volumes are skipped; a
     client without any volume gets NULL bounds.
     """
-    return client_bands_typed(cast_measures(raw.select(client, value), [value]), client, value)
+    return client_bands_typed(cast_measures(raw.select(client, value, *_row_id(raw)), [value]), client, value)
 
 
 def client_bands_typed(typed: DataFrame, client: str = "client", value: str = "volume") -> DataFrame:
     """``client_bands`` over rows whose volume is already a double column."""
-    typed = typed.select(client, value)
+    typed = typed.select(client, value, *_row_id(typed))
     clients = typed.select(client).distinct()
     bands = exact_percentiles(typed, [client], value, BAND)
     return clients.join(bands, client, "left")
@@ -68,7 +73,8 @@ def band_label(
     normal: str = NORMAL,
 ) -> DataFrame:
     """Attach the client's bounds (left join on exact client text) and label each reading."""
-    joined = readings.join(bands.select(client, "p10", "p90"), client, "left")
+    salted = readings.withColumn("_salt", salt(readings, readings.columns))
+    joined = join_salted(salted, bands.select(client, "p10", "p90"), [client], "left")
     flag = outside(value, "p10", "p90")
     return joined.withColumns(
         {

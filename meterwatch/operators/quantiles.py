@@ -13,6 +13,8 @@ instead finds the value of a given rank by histogram refinement:
 3. once a range holds at most ``pool`` rows (or a single distinct value), rank those rows
    exactly with a window.
 
+Rows meet the ranges of their group in a salted join (see ``skew``), so no join gathers a hot group either.
+
 Each refinement round touches only the rows of the ranges still open; the per-round state has
 one row per target and is checkpointed, so lineage stays short.  The result is exact.
 """
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwatch.functions.parsing import is_present
+from meterwatch.operators.skew import join_salted, salt
 from meterwatch.session import cut_lineage
 
 _STATE = ["target", "lo", "hi", "r", "m"]
@@ -56,7 +59,7 @@ def values_at_ranks(
     values in ascending order), and the group's ``n``, ``vmin`` and ``vmax`` from
     ``group_stats``.  Returns ``keys``, ``target`` and ``value``.
     """
-    vals = _present(values, value).select(*keys, F.col(value).alias("_v"))
+    vals = _present(values, value).select(*keys, F.col(value).alias("_v"), salt(values, [*keys, value]).alias("_salt"))
     state = targets.select(
         *keys,
         "target",
@@ -71,7 +74,7 @@ def values_at_ranks(
         wide = state.where(open_range)
         if wide.isEmpty():
             break
-        rows = vals.join(wide.select(*keys, "target", "lo", "hi", "r"), keys).where(
+        rows = join_salted(vals, wide.select(*keys, "target", "lo", "hi", "r"), keys).where(
             F.col("_v").between(F.col("lo"), F.col("hi"))
         )
         bucket = F.least(
@@ -104,7 +107,7 @@ def values_at_ranks(
         .groupBy(*keys, "lo", "hi")
         .agg(F.collect_list(F.struct("target", "r")).alias("_t"))
     )
-    rows = vals.join(ranges.select(*keys, "lo", "hi"), keys).where(
+    rows = join_salted(vals, ranges.select(*keys, "lo", "hi"), keys).where(
         F.col("_v").between(F.col("lo"), F.col("hi"))
     )
     w = Window.partitionBy(*keys, "lo", "hi").orderBy("_v")

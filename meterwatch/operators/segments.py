@@ -2,23 +2,17 @@
 
 Training clusters *client profiles* (one point per client), so the fitted model is small; the
 assignment of readings or requests is a column expression over k literal centroids, with no
-shuffle.  k-means runs in MLlib (distributed Lloyd iterations with k-means|| seeding, the
-scalable form of k-means++); the input is hash-partitioned by client into a fixed number of
-partitions and sorted, so the result does not depend on how the input arrived.  After the best
-of several starts, Lloyd steps continue until the assignment is stable, so that every centre is
-the mean of its members and every client is nearest its own centre.
+shuffle.  k-means runs all of its starts together: each step is one aggregation over the points.
+Seeds are drawn by a hash of the client text, and coordinates are summed as decimals, which gives
+the same sum in any order, so partitioning cannot change the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from meterwatch.schemas import MEASURES
 
@@ -32,6 +26,20 @@ def client_profiles(valid: DataFrame, client: str = "client") -> DataFrame:
     )
 
 
+def _squared_distance(features: Sequence[str], center: Sequence[float]) -> Column:
+    total = F.lit(0.0)
+    for f, v in zip(features, center):
+        total = total + (F.col(f) - F.lit(float(v))) * (F.col(f) - F.lit(float(v)))
+    return total
+
+
+def _nearest(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
+    """Squared distance ``d2`` and index ``id`` of the nearest centre; the lowest index wins a tie."""
+    return F.array_min(
+        F.array(*[F.struct(_squared_distance(features, c).alias("d2"), F.lit(i).alias("id")) for i, c in enumerate(centers)])
+    )
+
+
 def nearest_centroid(
     df: DataFrame,
     features: Sequence[str],
@@ -45,37 +53,44 @@ def nearest_centroid(
     """
     if not centers:
         raise ValueError("no centroids")
-    pairs = []
-    for i, c in enumerate(centers):
-        d2 = None
-        for f, v in zip(features, c):
-            term = (F.col(f) - F.lit(float(v))) * (F.col(f) - F.lit(float(v)))
-            d2 = term if d2 is None else d2 + term
-        pairs.append(F.struct(d2.alias("d2"), F.lit(i).alias("id")))
-    best = F.array_min(F.array(*pairs))
+    best = _nearest(features, centers)
     out = df.withColumn(cluster, best["id"].cast("int"))
     if distance:
         out = out.withColumn(distance, F.sqrt(best["d2"]))
     return out
 
 
-def _lloyd_polish(points: DataFrame, features: Sequence[str], centers: list[list[float]], max_steps: int = 50):
-    """Lloyd steps until the centres stop moving; returns (centres, members, cost per cluster)."""
-    for _ in range(max_steps):
-        assigned = nearest_centroid(points, features, centers, "_c", "_d")
-        rows = (
-            assigned.groupBy("_c")
-            .agg(*[F.avg(f).alias(f) for f in features], F.count(F.lit(1)).alias("n"), F.sum(F.col("_d") * F.col("_d")).alias("cost"))
-            .collect()
-        )
-        by_id = {r["_c"]: r for r in rows}
-        new = [[float(by_id[i][f]) for f in features] if i in by_id else centers[i] for i in range(len(centers))]
-        members = {i: (by_id[i]["n"] if i in by_id else 0) for i in range(len(centers))}
-        cost = {i: (float(by_id[i]["cost"]) if i in by_id else 0.0) for i in range(len(centers))}
-        if new == centers:
-            return new, members, cost
-        centers = new
-    return centers, members, cost
+def _seeds(points: DataFrame, features: Sequence[str], k: int, starts: int, seed: int, key: str) -> list[list[list[float]]]:
+    """k-means++ seeds of every start, one aggregation per seed.
+
+    The lowest of exponential draws at rate d2 falls on a point with probability proportional to its
+    squared distance d2 from the seeds so far.
+    """
+    centers: list[list[list[float]]] = [[] for _ in range(starts)]
+    for step in range(k):
+        picks = []
+        for s, chosen in enumerate(centers):
+            bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(s), F.lit(step), F.col(key)), 11)
+            draw = -F.log((bits.cast("double") + 0.5) / F.lit(2.0**53))
+            if chosen:
+                d2 = _nearest(features, chosen)["d2"]
+                draw = F.when(d2 > 0, draw / d2)
+            picks.append(F.min_by(F.array(*features), draw))
+        for chosen, point in zip(centers, points.agg(*picks).first()):
+            if point is None:
+                raise ValueError(f"k-means found only {step} distinct points for k={k}")
+            chosen.append(list(point))
+    return centers
+
+
+def _by_cluster(points: DataFrame, features: Sequence[str], centers: dict[int, list[list[float]]], *aggs: Column) -> dict:
+    """Aggregates per (start, cluster) of the points nearest to each centre, ``d2`` being the squared distance."""
+    near = []
+    for s, c in centers.items():
+        best = _nearest(features, c)
+        near.append(F.struct(F.lit(s).alias("start"), best["id"].alias("cluster"), best["d2"].alias("d2")))
+    rows = points.select(*features, F.inline(F.array(*near))).groupBy("start", "cluster").agg(F.count(F.lit(1)).alias("n"), *aggs)
+    return {(r["start"], r["cluster"]): r for r in rows.collect()}  # starts * k rows
 
 
 def fit_segments(
@@ -85,48 +100,44 @@ def fit_segments(
     starts: int = 10,
     seed: int = 42,
     max_iter: int = 300,
-    partitions: int | None = None,
     key: str = "client",
-    parallel_starts: int = 4,
 ) -> DataFrame:
     """k-means over one point per ``key``: best of ``starts`` seeded runs, lowest total cost.
 
-    Returns (cluster, center, members, cost), clusters numbered by sorted centre.  Fewer points
-    than ``k`` is an error.  The points are hash-partitioned by ``key`` into ``partitions``
-    partitions (the session's shuffle partitions by default), so a run does not depend on how
-    the input arrived.
+    Returns (cluster, center, members, cost), clusters numbered by sorted centre.  Fewer points than
+    ``k`` is an error, and so is a start whose centres still move after ``max_iter`` steps.
     """
-    spark = points.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n = points.count()
+    # Twelve decimals hide the last bits of z-scores, which depend on the order of summing.
+    data = points.select(key, *[F.round(F.col(f).cast("double"), 12).alias(f) for f in features]).persist()
+    n = data.count()
     if n < k:
-        raise ValueError(f"k-means needs at least k={k} points, got {n}")
-    data = (
-        points.select(key, *features)
-        .repartition(partitions, key)
-        .sortWithinPartitions(key)
-        .withColumn("features", array_to_vector(F.array(*[F.col(f).cast("double") for f in features])))
-        .persist()
-    )
-    def fit_start(s: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=k, seed=seed + s, maxIter=max_iter, initMode="k-means||", tol=1e-9).fit(data)
-        return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
-
-    # The starts are independent fits of the same cached points; running them from a few threads
-    # lets their small jobs share the cluster instead of waiting on each other.  The lowest cost
-    # wins, the earliest start on a tie, as in a sequential loop.
-    with ThreadPoolExecutor(max_workers=max(1, min(starts, parallel_starts))) as pool:
-        fits = list(pool.map(inheritable_thread_target(spark)(fit_start), range(starts)))
-    centers = min(fits, key=lambda f: f[0])[1]
-    if len(centers) < k:
         data.unpersist()
-        raise ValueError(f"k-means found only {len(centers)} distinct centres for k={k}")
-    centers, members, cost = _lloyd_polish(data, features, centers)
+        raise ValueError(f"k-means needs at least k={k} points, got {n}")
+    centers = dict(enumerate(_seeds(data, features, k, starts, seed, key)))
+    sums = [F.sum(F.col(f).cast("decimal(28,12)")).alias(f) for f in features]
+    moving = dict(centers)
+    for _ in range(max_iter):
+        found = _by_cluster(data, features, moving, *sums)
+        moved = {}
+        for s, old in moving.items():
+            new = [[float(found[s, i][f] / found[s, i]["n"]) for f in features] if (s, i) in found else old[i] for i in range(k)]
+            centers[s] = new
+            if new != old:
+                moved[s] = new
+        moving = moved
+        if not moving:
+            break
+    else:
+        raise RuntimeError(f"k-means did not settle within {max_iter} steps")
+    final = _by_cluster(data, features, centers, F.sum("d2").alias("cost"))
     data.unpersist()
-    order = sorted(range(len(centers)), key=lambda i: centers[i])
-    rows = [(new, centers[old], int(members[old]), float(cost[old])) for new, old in enumerate(order)]
-    return spark.createDataFrame(rows, "cluster int, center array<double>, members bigint, cost double")
+    full = [s for s in centers if all((s, i) in final for i in range(k))]
+    if not full:
+        raise ValueError(f"k-means left a cluster empty in every start for k={k}")
+    best = min(full, key=lambda s: (round(sum(final[s, i]["cost"] for i in range(k)), 9), s))
+    order = sorted(range(k), key=lambda i: centers[best][i])
+    rows = [(new, centers[best][i], final[best, i]["n"], final[best, i]["cost"]) for new, i in enumerate(order)]
+    return points.sparkSession.createDataFrame(rows, "cluster int, center array<double>, members bigint, cost double")
 
 
 def centers_of(centroids: DataFrame) -> list[list[float]]:

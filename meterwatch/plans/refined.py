@@ -16,6 +16,7 @@ from meterwatch.operators.cleaning import cast_measures, drop_incomplete
 from meterwatch.operators.scaling import apply_scaler_values, fit_scaler, scaler_arrays
 from meterwatch.operators.segments import PROFILE_COLUMNS, centers_of, client_profiles, fit_segments, nearest_centroid
 from meterwatch.schemas import MEASURES
+from meterwatch.session import cut_lineage
 from meterwatch.sources.layers import layer_scan, write_layer
 from meterwatch.sources.models import Model
 
@@ -24,7 +25,7 @@ Z_PROFILE = ["z_pressure", "z_temperature", "z_volume"]
 
 def scaled_profiles(valid: DataFrame) -> tuple[DataFrame, list[float], list[float]]:
     """Client profiles z-scored with a scaler fitted over clients (each client counts once)."""
-    profiles = client_profiles(valid)
+    profiles = cut_lineage(client_profiles(valid))  # one row per client, read by every k-means step
     scaler = fit_scaler(profiles, PROFILE_COLUMNS).first()
     mean, scale = scaler_arrays(scaler, PROFILE_COLUMNS)
     return apply_scaler_values(profiles, PROFILE_COLUMNS, mean, scale, Z_PROFILE), mean, scale

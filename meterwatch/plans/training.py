@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,19 +50,21 @@ def fit_detectors(
     z = apply_scaler_by_group(train, scalers, features)
     z = z.withColumnsRenamed({f"z_{f}": f"_z{i}" for i, f in enumerate(features)})
     zcols = [f"_z{i}" for i in range(len(features))]
-    pool = sample_pool(z, list(key), seed=seed)
+    pool = cut_lineage(sample_pool(z, list(key), seed=seed))  # at most 25,600 rows a cluster
     trees = cut_lineage(fit_forest(tree_members(pool, seed=seed), zcols, seed=seed))
     sizes = cut_lineage(pool.groupBy("cluster").agg(F.first("psi").alias("sample_size")))
     scored = score_forest(z.join(F.broadcast(sizes), "cluster"), trees, zcols)
-    scored = scored.withColumn("raw_score", raw_score())
+    # Every row walks the forest once; the offset and the sweep read the kept scores.
+    scores = scored.select(*key, "cluster", label, raw_score().alias("raw_score")).persist(StorageLevel.DISK_ONLY)
     offsets = interpolated_quantile_by_group(
-        scored, ["cluster"], "raw_score", rates.select("cluster", "contamination"), "contamination"
+        scores, ["cluster"], "raw_score", rates.select("cluster", "contamination"), "contamination"
     ).select("cluster", F.col("quantile").alias("score_offset"))
     offsets = cut_lineage(offsets)
-    scored = scored.join(F.broadcast(offsets), "cluster").withColumn(
+    scored = scores.join(F.broadcast(offsets), "cluster").withColumn(
         "score", F.col("raw_score") - F.col("score_offset")
     )
     best = cut_lineage(best_threshold(threshold_sweep(scored, score="score", label=label)))
+    scores.unpersist()
     mean = F.array(*[F.col(f"mean_{f}") for f in features])
     scale = F.array(*[F.col(f"scale_{f}") for f in features])
     detectors = (
