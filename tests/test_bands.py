@@ -3,6 +3,8 @@ import math
 import pytest
 
 from meterwatch.operators import bands, cleaning
+from meterwatch.operators.reports import flagged_readings_by_client
+from meterwatch.plans.trusted import labelled_readings
 
 
 def _label(make_raw, volumes, pressures=None):
@@ -68,3 +70,24 @@ def test_exact_bands_on_a_hot_group(spark):
             for q in (0.1, 0.9):
                 expect = s[max(0, math.ceil(round(q * len(s), 9)) - 1)]
                 assert got[c][f"{m}_p{int(q * 100)}"] == expect
+
+
+def test_band_of_a_client_with_more_rows_than_one_ranking_takes(spark):
+    rows = spark.range(50000).selectExpr("id as reading_id", "'big' as client", "double((id * 7919) % 49999) / 7 as volume")
+    band = bands.client_bands_typed(rows).first()
+    volumes = rows.toPandas()["volume"]
+    assert (band["p10"], band["p90"]) == pytest.approx((volumes.quantile(0.1), volumes.quantile(0.9)))
+
+
+def test_the_largest_client_is_spread_over_tasks(spark, make_raw, capsys):
+    raw = make_raw([(i, "a", "2024-01-01", "1", "1", str(i)) for i in range(9)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        flagged_readings_by_client(labelled_readings(raw)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    counted, joined = plan.index("hashpartitioning(client#"), plan.index(", _salt#")
+    assert counted < joined  # the count has an exchange of its own above the join
+    assert "_salt" not in plan[counted : plan.index(")", counted)]

@@ -41,3 +41,16 @@ def test_planted_segments_are_recovered(spark):
         assert [m["x"], m["y"], m["z"]] == pytest.approx(centers[m["cluster"]], abs=1e-9)
     again = segments.centers_of(segments.fit_segments(pts.repartition(3), ["x", "y", "z"], k=5, starts=3))
     assert [v for c in again for v in c] == pytest.approx([v for c in centers for v in c])
+
+
+def test_partitions_do_not_change_the_segments(spark):
+    points = spark.range(300).selectExpr("string(id) as client", "double(hash(id) % 1000) / 300 as x", "double(hash(id, 1) % 1000) / 300 as y")
+    fits = [segments.fit_segments(points.repartition(n), ["x", "y"], starts=3).collect() for n in (1, 7)]
+    assert [(r["center"], r["members"]) for r in fits[0]] == [(r["center"], r["members"]) for r in fits[1]]
+    assert sum(r["members"] for r in fits[0]) == 300
+
+
+def test_too_few_distinct_points(spark):
+    points = spark.range(9).selectExpr("string(id) as client", "double(id % 3) as x")
+    with pytest.raises(ValueError):
+        segments.fit_segments(points, ["x"], k=5)
