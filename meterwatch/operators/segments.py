@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from meterwatch.schemas import MEASURES
 
 PROFILE_COLUMNS = [f"{m}_mean" for m in MEASURES]
+TRIALS = 3
 
 
 def client_profiles(valid: DataFrame, client: str = "client") -> DataFrame:
@@ -61,25 +62,33 @@ def nearest_centroid(
 
 
 def _seeds(points: DataFrame, features: Sequence[str], k: int, starts: int, seed: int, key: str) -> list[list[list[float]]]:
-    """k-means++ seeds of every start, one aggregation per seed.
+    """Greedy k-means++ seeds of every start, two aggregations per seed.
 
     The lowest of exponential draws at rate d2 falls on a point with probability proportional to its
-    squared distance d2 from the seeds so far.
+    squared distance d2 from the seeds so far.  Of ``TRIALS`` points drawn so, the one that leaves the
+    lowest total distance becomes the seed.
     """
     centers: list[list[list[float]]] = [[] for _ in range(starts)]
     for step in range(k):
+        # Distances get columns of their own, so that the draws share them.
+        left = [F.least(*[_squared_distance(features, p) for p in [*c, c[0]]]).alias(f"_d{s}") for s, c in enumerate(centers) if c]
+        known = points.select(key, *features, *left)
         picks = []
-        for s, chosen in enumerate(centers):
-            bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(s), F.lit(step), F.col(key)), 11)
-            draw = -F.log((bits.cast("double") + 0.5) / F.lit(2.0**53))
-            if chosen:
-                d2 = _nearest(features, chosen)["d2"]
-                draw = F.when(d2 > 0, draw / d2)
-            picks.append(F.min_by(F.array(*features), draw))
-        for chosen, point in zip(centers, points.agg(*picks).first()):
-            if point is None:
-                raise ValueError(f"k-means found only {step} distinct points for k={k}")
-            chosen.append(list(point))
+        for s in range(starts):
+            for trial in range(TRIALS if step else 1):
+                bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(s), F.lit(step), F.lit(trial), F.col(key)), 11)
+                draw = -F.log((bits.cast("double") + 0.5) / F.lit(2.0**53))
+                picks.append(F.min_by(F.array(*features), F.try_divide(draw, F.col(f"_d{s}")) if step else draw))
+        drawn = list(known.agg(*picks).first())
+        if None in drawn:
+            raise ValueError(f"k-means found only {step} distinct points for k={k}")
+        best = [0] * starts
+        if step:
+            totals = [F.round(F.sum(F.least(f"_d{i // TRIALS}", _squared_distance(features, p))), 9) for i, p in enumerate(drawn)]
+            cost = known.agg(*totals).first()
+            best = [min(range(TRIALS), key=lambda t: (cost[s * TRIALS + t], t)) for s in range(starts)]
+        for s, t in enumerate(best):
+            centers[s].append(list(drawn[s * (TRIALS if step else 1) + t]))
     return centers
 
 
