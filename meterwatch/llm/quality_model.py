@@ -131,4 +131,6 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc
     share = min(1.0, TRAIN_ROWS / max(marked.count(), 1))
     taken = F.pmod(F.xxhash64(F.lit("quality"), key), F.lit(1_000_000)) < int(share * 1_000_000)
     measured = docs.where(may_learn & taken).select(F.col(key), features_of(F.col(text)).alias("features"))
-    return fit(stage(measured.join(marked.where(taken), key).select("features", "label"), "quality-examples"))
+    examples = measured.join(marked.where(taken), key).select("features", "label")
+    # A few numbers for each of at most TRAIN_ROWS texts: in one sorted part, fitting takes one task a step and gives the same model each time.
+    return fit(stage(examples.repartition(1).sortWithinPartitions("label", "features"), "quality-examples"))
