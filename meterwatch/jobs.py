@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch import schemas
-from meterwatch.operators import bands, cleaning, history, holidays, reports, segments, smoothing
+from meterwatch.operators import bands, cleaning, drift, history, holidays, reports, segments, smoothing
 from meterwatch.operators.requests import validate_requests as _validate
 from meterwatch.operators.scaling import apply_scaler_values, fit_scaler, scaler_arrays
-from meterwatch.plans import trusted
+from meterwatch.plans import refresh, trusted
 from meterwatch.plans.refined import Z_PROFILE, build_refined as _build_refined, scaled_profiles, segment_model
 from meterwatch.plans.scoring import LoadedModel, predict_requests, score_readings as _score_readings
 from meterwatch.plans.training import train_detectors as _train
@@ -237,8 +237,9 @@ def layer_scan(spark, data_dir):
     return out.select("reading_id", "client", "ts", *schemas.MEASURES, "anomaly_flag", "processing_date")
 
 
-def register_layers(spark, data_dir, databases=("trusted", "refined")):
-    today = dt.date.fromisoformat(_today())
+def register_layers(spark, data_dir, databases=("trusted", "refined"), run_date: str | None = None):
+    """Layers of the run date and the day before it, as tables."""
+    today = dt.date.fromisoformat(run_date_or_today(run_date))
     dates = [(today - dt.timedelta(days=1)).isoformat(), today.isoformat()]
     trusted_path, refined_path, _ = _layers(spark, data_dir, dates)
     catalog = new_folder(spark, "catalog")
@@ -252,12 +253,13 @@ def register_layers(spark, data_dir, databases=("trusted", "refined")):
 
 def layer_sql(spark, data_dir):
     """Register the layers, then store the monthly band-anomaly rate per client as a query result."""
-    register_layers(spark, data_dir)
+    date = _today()
+    register_layers(spark, data_dir, run_date=date)
     sql = (
         "SELECT t.client, t.year, t.month, count(*) AS readings, sum(t.anomaly_flag) AS anomalous, "
         "sum(r.proxy_flag) AS proxy_positives FROM trusted.readings t JOIN refined.readings r "
         "ON t.reading_id = r.reading_id AND t.processing_date = r.processing_date "
-        f"WHERE t.processing_date = '{_today()}' GROUP BY t.client, t.year, t.month"
+        f"WHERE t.processing_date = '{date}' GROUP BY t.client, t.year, t.month"
     )
     return layers.layer_sql(spark, sql, new_folder(spark, "sql-result"))
 
@@ -280,9 +282,9 @@ def _trained_cached(app_id: str, data_dir: str, run_date: str):
     return trusted_path, refined_path, model_root
 
 
-def trained(spark, data_dir):
+def trained(spark, data_dir, run_date: str | None = None):
     """(trusted path, refined path, model root) of one full training run, once per session."""
-    return _trained_cached(spark.sparkContext.applicationId, data_dir, _today())
+    return _trained_cached(spark.sparkContext.applicationId, data_dir, run_date_or_today(run_date))
 
 
 def train_detectors(spark, data_dir):
@@ -290,15 +292,17 @@ def train_detectors(spark, data_dir):
     return load_model(spark, model_root).report
 
 
-def refresh_all_layers(spark, data_dir, run_date: str | None = None):
-    """Trusted, refined and detectors for one run date, each from the previous layer's partition."""
-    date = run_date or _today()
-    trusted_path, refined_path, roots = _layers(spark, data_dir, [date])
-    refined = layers.layer_scan(spark, refined_path, schemas.REFINED, date)
-    report, _model = _train(spark, refined, load_model(spark, roots[0]), new_folder(spark, "model"))
+def refresh_all_layers(spark, data_dir, run_date: str | None = None, root: str | None = None):
+    """Trusted, refined and detectors for one run date under ``root``, by default a new folder."""
+    report, _model = refresh.refresh_layers(spark, raw(spark, data_dir), root or new_folder(spark, "layers"), run_date)
     return report
 
 
+def backfill_layers(spark, data_dir, root: str | None = None, run_dates: list[str] | None = None):
+    """The same for several past run dates, each from what had been delivered by then."""
+    return refresh.backfill_layers(spark, raw(spark, data_dir), root or new_folder(spark, "layers"), run_dates)
+
+
 def _requests(spark, data_dir):
     return read_score_requests(spark, table_path(data_dir, "score_requests"))
 
@@ -320,9 +324,14 @@ def prediction_rate_by_day(spark, data_dir):
     return reports.prediction_rate_by_day(predict_batch(spark, data_dir), _requests(spark, data_dir))
 
 
+def request_drift(spark, data_dir):
+    return drift.request_drift(_validate(_requests(spark, data_dir)), valid(spark, data_dir))
+
+
 def score_readings(spark, data_dir):
-    _t, refined_path, model_root = trained(spark, data_dir)
-    refined = layers.layer_scan(spark, refined_path, schemas.REFINED, _today())
+    date = _today()
+    _t, refined_path, model_root = trained(spark, data_dir, date)
+    refined = layers.layer_scan(spark, refined_path, schemas.REFINED, date)
     return _score_readings(refined, LoadedModel(load_model(spark, model_root)))
 
 

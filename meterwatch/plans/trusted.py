@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,6 @@ from meterwatch.operators.cleaning import (
 )
 from meterwatch.operators.holidays import calendar_parts, holiday_flag
 from meterwatch.operators.smoothing import moving_average
-from meterwatch.session import stage
 from meterwatch.sources.layers import layer_scan, write_layer
 
 
@@ -79,14 +79,13 @@ def trusted_rows(
 
 
 def typed_readings(raw: DataFrame) -> DataFrame:
-    """The reading columns of raw rows, typed once and stored in a run folder of the shared root.
+    """The reading columns of raw rows, typed.
 
     ``_valid`` marks the rows that cleaning keeps; the other rows stay because they still shape
     their client's volume band.
     """
     flag = valid_condition(("client", "ts", *schemas.MEASURES))
-    typed = type_readings(raw).select(*READING_COLUMNS, flag.alias("_valid"))
-    return stage(typed, "typed-readings")
+    return type_readings(raw).select(*READING_COLUMNS, flag.alias("_valid"))
 
 
 def labelled_readings(raw: DataFrame) -> DataFrame:
@@ -123,21 +122,24 @@ def build_trusted(
 ) -> tuple[DataFrame, StageCounts]:
     """Write the trusted layer for one run date and return (its rows as read back, counts).
 
-    The raw text is typed once: the typed rows, with a validity flag, are stored as Parquet in a
-    run folder of the shared root, and the band, the counts and the enrichment all read that
-    store.  Refuses to write when no valid reading remains.  ``overwrite`` replaces the run
-    date's partition; ``append`` adds to it.
+    The raw text is typed once: the typed rows, with a validity flag, stay on the executors' disks
+    for the run, and the band, the counts and the enrichment all read them there.  Refuses to
+    write when no valid reading remains.  ``overwrite`` replaces the run date's partition;
+    ``append`` adds to it.
     """
     date = run_date_or_today(run_date)
-    typed = typed_readings(raw)
-    totals = typed.agg(F.count(F.lit(1)).alias("loaded"), F.count_if("_valid").alias("valid")).first()
-    counts = StageCounts(int(totals["loaded"]), int(totals["valid"]))
-    if counts.valid == 0:
-        raise ValueError("refusing to write an empty trusted layer")
-    bands = client_bands_typed(typed)
-    valid = typed.where("_valid").select(*READING_COLUMNS)
-    rows = enrich_readings(
-        valid, bands, date, ["ts", "client", "reading_id"], preceding, following, calendar, block_rows
-    )
-    write_layer(lowercase_columns(rows.select(*schemas.TRUSTED_COLUMNS)), out_path, mode)
+    typed = typed_readings(raw).persist(StorageLevel.DISK_ONLY)
+    try:
+        totals = typed.agg(F.count(F.lit(1)).alias("loaded"), F.count_if("_valid").alias("valid")).first()
+        counts = StageCounts(int(totals["loaded"]), int(totals["valid"]))
+        if counts.valid == 0:
+            raise ValueError("refusing to write an empty trusted layer")
+        bands = client_bands_typed(typed)
+        valid = typed.where("_valid").select(*READING_COLUMNS)
+        rows = enrich_readings(
+            valid, bands, date, ["ts", "client", "reading_id"], preceding, following, calendar, block_rows
+        )
+        write_layer(lowercase_columns(rows.select(*schemas.TRUSTED_COLUMNS)), out_path, mode)
+    finally:
+        typed.unpersist()
     return layer_scan(spark, out_path, schemas.TRUSTED, date), counts
