@@ -1,18 +1,24 @@
-"""Licence notices in texts: a classifier for paragraphs, confirmed by the wording of known notices.
+"""Licence notices in texts: names of licences, and a classifier that tells notices from other mentions.
 
-A logistic regression with a lasso penalty over the words and word pairs of a paragraph names the licence family, or
-none. It is trained here on variations of the notices below and, for the class without a licence, on shuffled
-pieces of them. The least probability that counts is set on variations kept aside, so that pieces hardly ever
-pass. A family is reported only if most word pairs of one of its notices occur in the paragraph too.
+A notice is a name of a licence in words that grant or state it, such as 'released under the MIT License'. The names
+are found by patterns, in any version. A logistic regression with a lasso penalty over the words and word pairs around
+a name then decides whether these are a notice. It is trained here on variations of usual wordings and, for the other
+class, on shuffled pieces of them and on talk about licences. The least probability that counts is set on
+variations kept aside, so that pieces hardly ever pass. Notices that name no licence are known by their own wording:
+most of its word pairs have to occur close together.
 
-A paragraph is a line of the text. Null and empty texts have none. Each row gives a row, in any number of copies.
+A licence without a family of its own, such as the Eclipse Public License, counts as ``unknown``. Words that refer back, such as 'the License', name none, and a copyright line alone is no notice.
+
+A paragraph is a line of the text; one licence of each counts. Null and empty texts have none. Each row gives a row,
+in any number of copies.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +30,7 @@ from meterwatch.session import ship_package
 
 #: Usual notices by licence family.
 NOTICES = {
+    "all-rights-reserved": ["All rights reserved"],
     "apache-2.0": ["Licensed under the Apache License, Version 2.0", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
     "bsd": ["Released under the BSD License", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
@@ -34,64 +41,128 @@ NOTICES = {
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
 
-#: Share of a notice's word pairs that a paragraph must hold.
+#: The notices that name no licence.
+NAMELESS = [("all-rights-reserved", 0), ("bsd", 1), ("mit", 1)]
+
+#: Share of such a notice's word pairs that must occur, within twice its length.
 CONFIRMED = 0.7
 
+#: Names by family, as patterns over lower-case words with one space between them and ``license`` for all its forms.
+NAMES = {
+    "agpl": r"(?:gnu )?(?:affero general public license|agpl(?:v\d)?)",
+    "lgpl": r"(?:gnu )?(?:(?:lesser|library) (?:general )?public license|lgpl(?:v\d)?)",
+    "gpl": r"gnu (?:general )?public license|general public license|(?:gnu )?gpl(?:v\d)?",
+    "apache-2.0": r"apache org license license|apache(?: software)?(?: license)?",
+    "mpl-2.0": r"mozilla public license|mpl",
+    "bsd": r"(?:(?:new|modified|simplified|revised|\d clause) )?bsd(?: \d clause)?",
+    "mit": r"mit|expat",
+    "cc0": r"(?:cc )?cc0|(?:cc|creative commons) zero",
+    "cc-by": r"(?:cc|creative commons) (?:by|attribution)(?P<nc> nc| non ?commercial)?(?P<nd> nd| no ?deriv(?:ative)?s(?: works)?)?(?P<sa> sa| share ?alike)?",
+    "public-domain": r"public domain",
+    "unknown": r"(?P<word>[^ ]+) license",
+}
+
+#: Words before 'license' that make it refer to a licence named elsewhere.
+REFERRING = {"the", "this", "that", "these", "such", "same", "dual", "both", "above", "following", "spdx", "your", "of", "license"}
+
+#: Usual words around a name, which stands here as NAME, in notices and in talk about licences.
+GRANTS = """
+    licensed under the NAME | licensed under NAME | licensed under a NAME | this work is licensed under the NAME | licensed under either of NAME
+    released under the NAME | released under NAME | released under a NAME | distributed under the NAME | distributed under NAME | distributed under a NAME
+    available under the NAME | available under NAME | available under a NAME | published under the NAME | published under NAME | published under a NAME
+    provided under the NAME | provided under NAME | offered under the NAME | under the terms of the NAME | under the terms of NAME | under the terms of a NAME
+    this source code form is subject to the terms of the NAME | subject to the NAME | governed by the NAME | governed by a NAME | covered by the NAME
+    you may obtain a copy of the license at http www NAME | received a copy of the NAME | license NAME | license identifier NAME
+    NAME licensed | it is NAME licensed | the code is NAME licensed | this software is NAME licensed
+    released into the NAME | dedicated to the NAME | placed in the NAME
+"""
+TALK = """
+    the NAME | a NAME | of the NAME | in the NAME | with the NAME | to the NAME | by the NAME | at NAME | by NAME | this NAME is | under NAME | a copy of the NAME is
+    the terms of the NAME are | about the NAME | the work of NAME | a source for the NAME | the code of NAME | subject of the NAME | he may obtain a NAME
+    you may obtain a NAME | received a NAME | is the NAME available | a form for the NAME | the NAME under the
+"""
+
+_FORMS = {form: b"license" for form in (b"licence", b"licences", b"licenses")} | {b"licenced": b"licensed"}
+_VERSION = r"(?:(?: license)?(?: version| v)?(?P<version>(?: v?\d+)+))?(?: (?:international|unported|generic))?(?: (?:public )?license)?"
+_NAMES = re.compile("(?<= )(?:" + "|".join(f"(?P<f{i}>{name})" for i, name in enumerate(NAMES.values())) + f"){_VERSION}(?= )")
+
 
 def terms_of(words: list[bytes]) -> set:
     return {*words, *pairwise(words)}
 
 
 class LicenceModel:
-    def __init__(self, seed: int = 5, steps: int = 600, penalty: float = 2e-4):
+    def __init__(self, seed: int = 5, steps: int = 1500, penalty: float = 2e-4):
         rng = np.random.default_rng(seed)
-        self.families = sorted(NOTICES)
-        notices = [(k, words_of(n)) for k, family in enumerate(self.families) for n in NOTICES[family]]
-        self.pairs = [[{*pairwise(words)} for k, words in notices if k == family] for family in range(len(self.families))]
-        self.terms = {t: i for i, t in enumerate(sorted({t for _, words in notices for t in terms_of(words)}, key=repr))}
+        grants, talk = ([part.encode().split() for part in re.split(r"[|\n]", text.strip())] for text in (GRANTS, TALK))
+        self.terms = {t: i for i, t in enumerate(sorted({t for words in grants + talk for t in terms_of(words)}, key=repr))}
+        self.nameless = [(family, {*pairwise(words_of(NOTICES[family][k]))}) for family, k in NAMELESS]
+        self.signs = {w for _, pairs in self.nameless for pair in pairs for w in pair if len(w) > 6}
+        self.signs |= {*_FORMS, *b"license licensed apache mpl bsd mit expat cc cc0 commons domain".split()}
+        self.signs |= {kind + v for kind in (b"gpl", b"lgpl", b"agpl") for v in (b"", b"v1", b"v2", b"v3")}
         examples = []
-        for _ in range(150):
-            for k, words in notices:
-                lost = rng.integers(len(words)) if rng.random() < 0.5 else None
-                examples.append(([w for i, w in enumerate(words) if i != lost], k))
-                start, other = rng.integers(len(words)), notices[rng.integers(len(notices))][1]
-                piece = words[start : start + rng.integers(1, 4)] + [b"-"] + other[: rng.integers(0, 3)]
-                examples.append((piece, len(self.families)))
+        for _ in range(40):
+            for words in grants:
+                lost = rng.integers(len(words)) if len(words) > 4 and rng.random() < 0.5 else None
+                examples.append(([w for i, w in enumerate(words) if i != lost], 1))
+                start, other = rng.integers(len(words)), grants[rng.integers(len(grants))]
+                examples.append((words[start : start + 1] + [b"-"] + other[: rng.integers(0, 2)] + [b"-", b"NAME"], 0))
+            examples += [(words, 0) for words in talk]
         x = np.zeros((len(examples), len(self.terms)), "f4")
         for i, (words, _) in enumerate(examples):
             x[i, self.known(words)] = 1
-        y = np.eye(len(self.families) + 1, dtype="f4")[[k for _, k in examples]]
+        y = np.array([k for _, k in examples], "f4")
         learn = rng.random(len(examples)) < 0.8
-        self.weights, self.bias = np.zeros((x.shape[1], y.shape[1]), "f4"), np.zeros(y.shape[1], "f4")
+        seen, wanted = x[learn], y[learn]
+        self.weights, self.bias = np.zeros(x.shape[1], "f4"), 0.0
         for _ in range(steps):
-            error = (self.probabilities(x[learn]) - y[learn]) / learn.sum()
-            moved = self.weights - 2 * x[learn].T @ error
+            error = (self.probabilities(seen) - wanted) / len(wanted)
+            moved = self.weights - 2 * error @ seen
             self.weights = np.sign(moved) * np.maximum(np.abs(moved) - 2 * penalty, 0)  # the lasso's step
-            self.bias = self.bias - 2 * error.sum(0)
-        none = ~learn & (y[:, -1] > 0)
-        self.least = max(0.5, float(np.quantile(self.probabilities(x[none])[:, :-1].max(1), 0.99)))
+            self.bias = self.bias - 2 * float(error.sum())
+        self.least = max(0.5, float(np.quantile(self.probabilities(x[~learn & (y == 0)]), 0.99)))
 
     def known(self, words: list[bytes]) -> list[int]:
         return [self.terms[t] for t in terms_of(words) if t in self.terms]
 
     def probabilities(self, x: np.ndarray) -> np.ndarray:
-        score = x @ self.weights + self.bias
-        odds = np.exp(score - score.max(1, keepdims=True))
-        return odds / odds.sum(1, keepdims=True)
+        return 1 / (1 + np.exp(-(x @ self.weights + self.bias)))
 
-    def family(self, paragraph: str) -> str | None:
+    def families(self, paragraph: str) -> list[str]:
+        """The licences that the notices in a paragraph name, sorted."""
         words = words_of(paragraph)
-        pairs = {*pairwise(words)}
-        found = [self.terms[t] for t in pairs if t in self.terms]
-        if not found:
-            return None  # no notice can be confirmed
-        found += [self.terms[w] for w in {*words} if w in self.terms]
-        score = self.weights[found].sum(0) + self.bias
-        odds = np.exp(score - score.max())
-        best = int(odds.argmax())
-        if best == len(self.families) or odds[best] / odds.sum() < self.least:
-            return None
-        return self.families[best] if any(len(n & pairs) >= CONFIRMED * len(n) for n in self.pairs[best]) else None
+        if self.signs.isdisjoint(words):
+            return []
+        found = {family for family, notice in self.nameless if _holds(words, notice)}
+        text = " " + b" ".join(_FORMS.get(w, w) for w in words).decode() + " "
+        rest, names, end = [], [], 0
+        for m in _NAMES.finditer(text):
+            if family := _family(m):
+                rest += text[end : m.start()].encode().split()
+                names.append((family, len(rest)))
+                end = m.end()
+        rest += text[end:].encode().split()
+        found |= {family for family, at in names if self.is_notice([*rest[max(at - 8, 0) : at], b"NAME", *rest[at : at + 2]])}
+        return sorted(found)[:1]
+
+    def is_notice(self, around: list[bytes]) -> bool:
+        return bool(1 / (1 + np.exp(-(self.weights[self.known(around)].sum() + self.bias))) >= self.least)
+
+
+def _holds(words: list[bytes], notice: set) -> bool:
+    """Whether most word pairs of a notice occur within twice its length."""
+    hits = [(at, pair) for at, pair in enumerate(pairwise(words)) if pair in notice]
+    return any(len({pair for at, pair in hits[i : i + 2 * len(notice)] if at < start + 2 * len(notice)}) >= CONFIRMED * len(notice) for i, (start, _) in enumerate(hits))
+
+
+def _family(name: re.Match) -> str | None:
+    """The family of a name that a pattern has found; none if it refers to a licence named elsewhere."""
+    family = next(family for i, family in enumerate(NAMES) if name[f"f{i}"])
+    if family == "unknown" and name["word"] in REFERRING:
+        return None
+    if family == "cc-by":
+        return family + "".join("-" + part for part in ("nc", "nd", "sa") if name[part])
+    return family
 
 
 @lru_cache(maxsize=1)
@@ -107,8 +178,8 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[f for line in (t.as_py() or "").split("\n") if (f := sent.value.family(line))] for t in batch.column(1)]
-            columns = [batch.column(0), pa.array([sorted({*f}) for f in found], pa.list_(pa.string())), pa.array([len(f) for f in found], pa.int64())]
+            found = [[f for line in (t.as_py() or "").split("\n") if (f := sent.value.families(line))] for t in batch.column(1)]
+            columns = [batch.column(0), pa.array([sorted({*chain(*f)}) for f in found], pa.list_(pa.string())), pa.array([len(f) for f in found], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["key", "licences", "n_notices"])
 
     return docs.select(F.col(key), F.col(text)).mapInArrow(run, f"key {kind}, licences array<string>, n_notices long").withColumnRenamed("key", key)

@@ -13,13 +13,23 @@ def model():
 @pytest.mark.parametrize("family", NOTICES)
 def test_notices(model, family):
     for notice in NOTICES[family]:
-        assert model.family(notice + ".") == family
-        assert model.family("Some words before. " + notice.upper() + ", and more words after it") == family
+        assert model.families(notice + ".") == [family]
+        assert model.families("Some words before. " + notice.upper() + ", and more words after it") == [family]
 
 
 @pytest.mark.parametrize("text", ["", "the license", "free software for any person", "licensed under the sea", "version 2.0 of this work is out", "a copy of this book at the store"])
 def test_other_paragraphs(model, text):
-    assert model.family(text) is None
+    assert model.families(text) == []
+
+
+@pytest.mark.parametrize("text", ["Released under the Eclipse Public License 2.0", "This guide is made available under the Acme Open Licence.", "Distributed under the Boost Software License, Version 1.0."])
+def test_licences_without_a_family(model, text):
+    assert model.families(text) == ["unknown"]
+
+
+@pytest.mark.parametrize("text", ["Distributed under the License on an as-is basis", "He lost his driver's license under the bridge.", "Students at MIT released a paper.", "All other rights are reserved for members"])
+def test_words_that_name_no_licence(model, text):
+    assert model.families(text) == []
 
 
 def test_documents(spark, documents):
