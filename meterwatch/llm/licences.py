@@ -7,7 +7,8 @@ class, on shuffled pieces of them and on talk about licences. The least probabil
 variations kept aside, so that pieces hardly ever pass. Notices that name no licence are known by their own wording:
 most of its word pairs have to occur close together.
 
-A licence without a family of its own, such as the Eclipse Public License, counts as ``unknown``. Words that refer back, such as 'the License', name none, and a copyright line alone is no notice.
+A licence without a family of its own, such as the Eclipse Public License or version 1.1 of the Apache License, counts
+as ``unknown``. Words that refer back, such as 'the License', name none, and a copyright line alone is no notice.
 
 A paragraph is a line of the text; one licence of each counts. Null and empty texts have none. Each row gives a row,
 in any number of copies.
@@ -162,6 +163,8 @@ def _family(name: re.Match) -> str | None:
         return None
     if family == "cc-by":
         return family + "".join("-" + part for part in ("nc", "nd", "sa") if name[part])
+    if family.endswith("-2.0") and name["version"] and name["version"].split()[0].strip("v") != "2":
+        return "unknown"
     return family
 
 

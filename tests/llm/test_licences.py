@@ -32,6 +32,22 @@ def test_words_that_name_no_licence(model, text):
     assert model.families(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "family"),
+    [
+        ("Licensed under CC BY 3.0", "cc-by"),
+        ("Licensed under CC BY-SA 3.0", "cc-by-sa"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "cc-by-sa"),
+        ("Licensed under CC BY-NC-SA 2.5", "cc-by-nc-sa"),
+        ("This program is licensed under the GNU Lesser General Public License v2.1", "lgpl"),
+        ("Licensed under the Apache License, Version 1.1", "unknown"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1", "unknown"),
+    ],
+)
+def test_versions(model, text, family):
+    assert model.families(text) == [family]
+
+
 def test_documents(spark, documents):
     texts = ["Intro\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.\nReleased under the MIT License.", None, "", "words\n" * 3000]
     got = {r["doc_id"]: (r["licences"], r["n_notices"]) for r in scan(documents(texts)).collect()}
