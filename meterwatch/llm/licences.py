@@ -10,7 +10,7 @@ most of its word pairs have to occur close together.
 A licence without a family of its own, such as the Eclipse Public License or version 1.1 of the Apache License, counts
 as ``unknown``. Words that refer back, such as 'the License', name none, and a copyright line alone is no notice.
 
-A paragraph is a line of the text; one licence of each counts. Null and empty texts have none. Each row gives a row,
+A paragraph is a line of the text; it can name several licences. Null and empty texts have none. Each row gives a row,
 in any number of copies.
 """
 
@@ -144,7 +144,7 @@ class LicenceModel:
                 end = m.end()
         rest += text[end:].encode().split()
         found |= {family for family, at in names if self.is_notice([*rest[max(at - 8, 0) : at], b"NAME", *rest[at : at + 2]])}
-        return sorted(found)[:1]
+        return sorted(found)
 
     def is_notice(self, around: list[bytes]) -> bool:
         return bool(1 / (1 + np.exp(-(self.weights[self.known(around)].sum() + self.bias))) >= self.least)

@@ -48,6 +48,20 @@ def test_versions(model, text, family):
     assert model.families(text) == [family]
 
 
+@pytest.mark.parametrize(
+    ("text", "families"),
+    [
+        ("Licensed under the Apache License, Version 2.0, or released under the MIT License", ["apache-2.0", "mit"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["apache-2.0", "mit"]),
+        ("Dual licensed under the MIT or GPL Version 2 licenses.", ["gpl", "mit"]),
+        ("Licensed under the MIT License or the Eclipse Public License 2.0", ["mit", "unknown"]),
+        ("Copyright 2020 by the authors. All rights reserved. Released under the BSD License.", ["all-rights-reserved", "bsd"]),
+    ],
+)
+def test_several_licences_in_a_paragraph(model, text, families):
+    assert model.families(text) == families
+
+
 def test_documents(spark, documents):
     texts = ["Intro\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.\nReleased under the MIT License.", None, "", "words\n" * 3000]
     got = {r["doc_id"]: (r["licences"], r["n_notices"]) for r in scan(documents(texts)).collect()}
