@@ -30,9 +30,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies, the one with the smallest id.
+
+    Of several rows with the same id one stays in the running, whatever their texts. Rows without an id are told apart
+    by their text: equal ones count as one document, which is kept unless it is a near copy of another one.
+    """
+    unnamed = F.xxhash64("text").bitwiseAND(2**62 - 1) + F.lit(2**62)  # above usual ids, so a copy with an id is preferred
+    rows = docs.withColumn("own_id", F.coalesce("doc_id", unnamed))
+    repeated = stage(rows.groupBy("own_id").count().where("count > 1").select("own_id"), "repeated-ids")
+    chosen = stage(rows.join(repeated, "own_id", "left_semi").dropDuplicates(["own_id"]), "chosen-rows")
+    rows = rows.join(repeated, "own_id", "left_anti").unionByName(chosen)
+    kept = near_duplicates(rows, "own_id").where("own_id = component_id").select("own_id")
+    return rows.join(kept, "own_id", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
