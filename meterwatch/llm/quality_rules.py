@@ -43,24 +43,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words that lie in a three-word passage that occurs twice or more, the first time included.
 
-    Each passage becomes a number: its hash, with its position in the lowest bits. Once these are sorted, equal
-    passages are neighbours.
+    Each passage becomes its hash and its position. Once these are sorted, equal passages are neighbours.
     """
 
-    def neighbours(v: Column) -> Column:
-        same = lambda x, other: F.coalesce(x.bitwiseXOR(other) <= v["mask"], F.lit(False)) & (x.bitwiseXOR(other) >= 0)
-        twice = F.filter(v["passages"], lambda x, i: same(x, F.get(v["passages"], i - 1)) | same(x, F.get(v["passages"], i + 1)))
-        return F.size(F.array_distinct(F.flatten(F.transform(twice, lambda x: let(x.bitwiseAND(v["mask"]), lambda p: F.array(p, p + 1, p + 2))))))
+    def neighbours(passages: Column) -> Column:
+        same = lambda x, i: F.coalesce(x["hash"] == F.get(passages, i)["hash"], F.lit(False))
+        twice = F.filter(passages, lambda x, i: same(x, i - 1) | same(x, i + 1))
+        return F.size(F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))))
 
-    def passages(v: Column) -> Column:
-        at = lambda i: F.get(v["words"], i)
-        number = lambda i: F.xxhash64(at(i), at(i + 1), at(i + 2)).bitwiseAND(F.bitwise_not(v["mask"])).bitwiseOR(i.cast("long"))
-        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(v["words"]) - 3), number))
+    def passages(words: Column) -> Column:
+        at = lambda i: F.get(words, i)
+        passage = lambda i: F.struct(F.xxhash64(at(i), at(i + 1), at(i + 2)).alias("hash"), i.alias("at"))
+        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), passage))
 
-    bits = F.ceil(F.log2(F.size(words) + F.lit(1))).cast("int")
-    value = F.struct(words.alias("words"), (F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1).alias("mask"))
-    sort = lambda v: let(F.struct(passages(v).alias("passages"), v["mask"].alias("mask")), neighbours)
-    return F.when(F.size(words) >= 4, let(value, sort)).otherwise(0)
+    return F.when(F.size(words) >= 4, let(passages(words), neighbours)).otherwise(0)
 
 
 def statistics(text: Column) -> Column:
