@@ -9,7 +9,8 @@ Words are runs of digits, letters a-z after lower-casing A-Z, and any character
 item matches where ``window`` consecutive words of it occur; an item with fewer words, but not none,
 matches as a whole. A null text has no words. Benchmark rows without an id or without words are
 left out, and repeated rows of an id count as one item each text of which can match. The benchmark is
-searched in blocks of a bounded size, so it may be larger than a task's memory.
+searched in blocks of a bounded size, with one pass over the documents for each, so it may be larger than the
+memory of a task or of the driver.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.session import ship_package
+from meterwatch.session import ship_package, stage
 
 #: Words of documents in one suffix array.
 SHARD_WORDS = 2_000_000
@@ -169,8 +170,11 @@ def _suffixes(block: bytes, window: int) -> BenchmarkSuffixes:
     return BenchmarkSuffixes(pickle.loads(zlib.decompress(block)), window)
 
 
-def match(blocks: list[bytes], window: int, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[list[dict]]]:
-    """Words, hit words and matching items of each text."""
+def match(blocks: list[bytes], window: int, texts: list[list[bytes]], marks: list[bytes | None] | None = None) -> tuple[np.ndarray, np.ndarray, list[list[dict]]]:
+    """Words, hit words and matching items of each text.
+
+    ``marks`` has the hit words of each text so far, a byte for each word; those found here are added to it.
+    """
     n_words = np.array([len(t) for t in texts], "i8")
     base = np.concatenate([[0], (n_words + 1).cumsum()])
     covered, matches = np.zeros(base[-1], bool), [[] for _ in texts]
@@ -180,6 +184,11 @@ def match(blocks: list[bytes], window: int, texts: list[list[bytes]]) -> tuple[n
         covered |= inside
         for doc, item, longest, start in found.tolist():
             matches[doc].append({"item_id": test.ids[item], "longest": longest, "start": start})
+    if marks is not None:
+        for i, old in enumerate(marks):
+            own = covered[base[i] : base[i + 1]]
+            own |= np.frombuffer(old or bytes(len(own)), bool)
+            marks[i] = own.tobytes()
     total = np.concatenate([[0], covered.cumsum()])
     return n_words, total[base[1:]] - total[base[:-1]], matches
 
@@ -197,13 +206,14 @@ def _shards(texts: pa.Array) -> Iterator[tuple[int, list[list[bytes]]]]:
         yield start, found
 
 
-def _blocks(benchmark: DataFrame, key: str, text: str) -> list[bytes]:
-    """The benchmark in compressed blocks of about BLOCK_BYTES of text each."""
+def _blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[bytes]:
+    """The benchmark in compressed blocks of about BLOCK_BYTES of text each, one at a time."""
     items = benchmark.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = int(size // BLOCK_BYTES) + 1
     parts = (items.where(F.pmod(F.xxhash64("key"), F.lit(n)) == b) for b in range(n))
-    return [zlib.compress(pickle.dumps([(r["key"], r["text"]) for r in part.toLocalIterator()]), 1) for part in parts]
+    for part in parts:
+        yield zlib.compress(pickle.dumps([(r["key"], r["text"]) for r in part.toLocalIterator()]), 1)
 
 
 def contamination_report(
@@ -213,26 +223,33 @@ def contamination_report(
 
     ``matches`` lists the benchmark items that occur, by id as text, each with the words of its longest
     verbatim match and the word of the document where that begins. There is one row for each row of
-    ``docs``, in one pass without a shuffle.
+    ``docs``, and no shuffle. All passes but the last store the documents with what they have found so far.
     """
     ship_package(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(_blocks(benchmark, item_key, item_text))
     kind = docs.schema[key].dataType.simpleString()
+    items = "array<struct<item_id: string, longest: long, start: long>>"
     item = pa.struct([("item_id", pa.string()), ("longest", pa.int64()), ("start", pa.int64())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(sent, first: bool, final: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in _shards(batch.column(1)):
-                n_words, n_hit, matches = match(sent.value, window, texts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(texts)), pa.array(n_words), pa.array(n_hit), pa.array(matches, pa.list_(item))],
-                    names=["key", "n_words", "n_hit", "matches"],
-                )
-
-    out = docs.select(F.col(key), F.col(text)).mapInArrow(
-        run, f"key {kind}, n_words long, n_hit long, matches array<struct<item_id: string, longest: long, start: long>>"
-    )
-    return out.withColumnRenamed("key", key)
+                part = batch.slice(start, len(texts))
+                marks = None if first and final else [None] * len(texts) if first else part.column(2).to_pylist()
+                n_words, n_hit, matches = match(sent.value, window, texts, marks)
+                if not first:
+                    matches = [old + new for old, new in zip(part.column(3).to_pylist(), matches, strict=True)]
+                found = [pa.array(n_words), pa.array(n_hit)] if final else [part.column(1), pa.array(marks, pa.binary())]
+                names = ["key", "n_words", "n_hit", "matches"] if final else ["key", "text", "marks", "matches"]
+                yield pa.RecordBatch.from_arrays([part.column(0), *found, pa.array(matches, pa.list_(item))], names=names)
+
+    rows, sent, first = docs.select(F.col(key), F.col(text)), None, True
+    for block in _blocks(benchmark, item_key, item_text):
+        if sent:
+            rows = stage(rows.mapInArrow(partial(run, sent, first, False), f"key {kind}, text string, marks binary, matches {items}"), "benchmark-marks")
+            sent.destroy()
+            first = False
+        sent = docs.sparkSession.sparkContext.broadcast([block])
+    return rows.mapInArrow(partial(run, sent, first, True), f"key {kind}, n_words long, n_hit long, matches {items}").withColumnRenamed("key", key)
 
 
 def remove_contaminated(
@@ -240,13 +257,17 @@ def remove_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, all columns as they are, in which no benchmark window occurs."""
     ship_package(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(_blocks(benchmark, item_key, item_text))
-    column = docs.columns.index(text)
+    column, schema, sent = docs.columns.index(text), docs.schema, None
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(sent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in _shards(batch.column(column)):
                 clean = match(sent.value, window, texts)[1] == 0
                 yield batch.slice(start, len(texts)).filter(pa.array(clean))
 
-    return docs.mapInArrow(run, docs.schema)
+    for block in _blocks(benchmark, item_key, item_text):
+        if sent:
+            docs = stage(docs.mapInArrow(partial(run, sent), schema), "clean-so-far")
+            sent.destroy()
+        sent = docs.sparkSession.sparkContext.broadcast([block])
+    return docs.mapInArrow(partial(run, sent), schema)

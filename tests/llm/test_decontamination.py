@@ -64,6 +64,19 @@ def test_shards_and_blocks_do_not_change_the_result(spark, documents, corpus, mo
     assert [(a, b, sorted(m["item_id"] for m in c)) for a, b, c in zip(n_words.tolist(), n_hit.tolist(), matches, strict=True)] == plain(texts, items)
 
 
+def test_one_block_of_the_benchmark_is_sent_at_a_time(spark, documents, corpus, monkeypatch):
+    texts, items = corpus
+    docs, bench, sent = documents(texts), spark.createDataFrame(items, "item_id int, text string"), []
+    send = type(spark.sparkContext).broadcast
+    monkeypatch.setattr(d, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(len(value)) or send(self, value))
+    want = plain(texts, items)
+    got = {r["doc_id"]: (r["n_words"], r["n_hit"], sorted(m["item_id"] for m in r["matches"])) for r in d.contamination_report(docs, bench).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+    assert {r["doc_id"] for r in d.remove_contaminated(docs, bench).collect()} == {i for i, (_, n_hit, _) in enumerate(want) if not n_hit}
+    assert len(sent) > 2 and {*sent} == {1}
+
+
 def test_longest_match_and_its_place():
     item = " ".join(f"w{i}" for i in range(40))
     text = "a b w1 w2 " + " ".join(f"w{i}" for i in range(5, 30)) + " z " + " ".join(f"w{i}" for i in range(12))
