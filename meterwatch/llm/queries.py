@@ -1,7 +1,7 @@
 """The operators of this subpackage, applied to the tables of a data folder.
 
 Each function takes a session and a folder that holds Parquet tables (``documents``, ``benchmark``,
-``labels``, ``pages``) and returns the full result over its whole table.
+``labels``, ``pages``, ``embeddings``) and returns the full result over its whole table.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwatch.llm import bpe, decontamination, licences, quality_model, quality_rules, secret_scan, toxicity, url_filter
+from meterwatch.llm import bpe, decontamination, hard_negatives, infilling, language_id
+from meterwatch.llm import licences, quality_model, quality_rules, secret_scan, toxicity, url_filter
 from meterwatch.llm.line_dedup import LineIndex
 from meterwatch.llm.near_dedup import near_duplicates
 from meterwatch.session import new_folder
@@ -112,3 +113,25 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document's notices name."""
     return licences.scan(table(spark, data_dir, "documents"))
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged for fill-in-the-middle training, with fingerprints of the output and of the text restored from it."""
+    made = infilling.rearrange(table(spark, data_dir, "documents"))
+    restored = infilling.restored(F.col("output"), F.col("form"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh vector gets the next label, so that classes overlap."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the documents outside fold 2 of 4."""
+    docs, held_out = table(spark, data_dir, "documents"), fold(4) == 2
+    found = language_id.identify(docs, language_id.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
