@@ -83,10 +83,14 @@ def spread(df, by: list[str]):
     many partitions as cores is returned unchanged, so on a cluster reading many files this adds
     no shuffle.  Call it on a scan: counting partitions of a plan that shuffles would run that
     shuffle.
+
+    The optimizer would move later filters, and with them the typing of all cells, below the new
+    partitioning into the few tasks of the scan.  It moves none past an observed metric.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*by))
+        dealt = df.repartition(cores, F.xxhash64(*by))
+        return dealt.observe(f"spread-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
     return df
 
 
