@@ -26,7 +26,7 @@ from meterwatch.plans.trusted import enrich_readings, labelled_readings, run_dat
 from meterwatch.session import new_folder
 from meterwatch.sources import layers, workbooks
 from meterwatch.sources.models import load_model, save_model
-from meterwatch.sources.tables import read_meter_readings, read_score_requests, read_workbook_files, table_path
+from meterwatch.sources.tables import read_meter_readings, read_score_requests, read_workbook_files, table_path, table_version
 from meterwatch.streaming import readings as stream_readings
 from meterwatch.streaming.requests import stream_predictions
 from meterwatch.streaming.sources import meter_reading_stream, request_stream, stream_path
@@ -272,7 +272,7 @@ def anomaly_rate_by_month(spark, data_dir):
 
 
 @lru_cache(maxsize=8)
-def _trained_cached(app_id: str, data_dir: str, run_date: str):
+def _trained_cached(app_id: str, data_dir: str, run_date: str, version: tuple):
     spark = SparkSession.getActiveSession()
     trusted_path, refined_path, roots = _layers(spark, data_dir, [run_date])
     refined = layers.layer_scan(spark, refined_path, schemas.REFINED, run_date)
@@ -283,8 +283,9 @@ def _trained_cached(app_id: str, data_dir: str, run_date: str):
 
 
 def trained(spark, data_dir, run_date: str | None = None):
-    """(trusted path, refined path, model root) of one full training run, once per session."""
-    return _trained_cached(spark.sparkContext.applicationId, data_dir, run_date_or_today(run_date))
+    """(trusted path, refined path, model root) of one full training run, once per session and state of the readings."""
+    version = table_version(spark, table_path(data_dir, "meter_readings"))
+    return _trained_cached(spark.sparkContext.applicationId, data_dir, run_date_or_today(run_date), version)
 
 
 def train_detectors(spark, data_dir):

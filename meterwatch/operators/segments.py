@@ -2,22 +2,34 @@
 
 Training clusters *client profiles* (one point per client), so the fitted model is small; the
 assignment of readings or requests is a column expression over k literal centroids, with no
-shuffle.  k-means runs all of its starts together: each step is one aggregation over the points.
-Seeds are drawn by a hash of the client text, and coordinates are summed as decimals, which gives
-the same sum in any order, so partitioning cannot change the result.
+shuffle.  k-means runs all of its starts together: each step is one pass over the points, in which a
+task sums its own and returns one row per start and cluster.  The centres go along as data, since
+expressions that hold them would be compiled anew in every step.  Seeds are drawn by a hash of the
+client text, and coordinates are summed as whole numbers, which gives the same sum in any order, so
+partitioning cannot change the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterwatch.schemas import MEASURES
+from meterwatch.session import ship_package
 
 PROFILE_COLUMNS = [f"{m}_mean" for m in MEASURES]
 TRIALS = 3
+#: Seedings that each start tries to the end, since which of several close optima it reaches is a matter of luck.
+SEEDINGS = 4
+
+#: Coordinates are counted in units of 1e-12, which hides the last bits of z-scores: they depend on the order of summing.
+DECIMALS = 12
+#: Points that a task of k-means takes.
+PART_POINTS = 50_000
 
 
 def client_profiles(valid: DataFrame, client: str = "client") -> DataFrame:
@@ -61,45 +73,98 @@ def nearest_centroid(
     return out
 
 
-def _seeds(points: DataFrame, features: Sequence[str], k: int, starts: int, seed: int, key: str) -> list[list[list[float]]]:
-    """Greedy k-means++ seeds of every start, two aggregations per seed.
+def _distances(units: np.ndarray, center: Sequence[float]) -> np.ndarray:
+    """Squared distance of each point to a centre, summed feature by feature as ``nearest_centroid`` does."""
+    total = np.zeros(len(units))
+    for f, v in enumerate(center):
+        total += (units[:, f] / 10.0**DECIMALS - v) ** 2
+    return total
+
+
+def _draws(marks: np.ndarray, number: int) -> np.ndarray:
+    """Exponential draws that depend on each point's hash and the number of the draw only."""
+    bits = marks.view("u8") + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(factor)
+    return -np.log(((bits ^ (bits >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53 + 2.0**-54)
+
+
+def _over_points(points: DataFrame, make: Callable[[np.ndarray, np.ndarray], list[tuple]], schema: str) -> list[Row]:
+    """Rows that ``make`` returns for the hashes and coordinates of each task's points; a few per task."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.column_stack([c.to_numpy() for c in b.columns]) for b in batches if len(b)]
+        if parts:
+            whole = np.concatenate(parts)
+            made = make(np.ascontiguousarray(whole[:, 0]), whole[:, 1:])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made, strict=True)], names=names)
+
+    return points.mapInArrow(run, schema).collect()
+
+
+def _seeds(points: DataFrame, k: int, starts: int) -> list[list[list[float]]]:
+    """Greedy k-means++ seeds of every start, two passes per seed.
 
     The lowest of exponential draws at rate d2 falls on a point with probability proportional to its
     squared distance d2 from the seeds so far.  Of ``TRIALS`` points drawn so, the one that leaves the
     lowest total distance becomes the seed.
     """
     centers: list[list[list[float]]] = [[] for _ in range(starts)]
+
+    def left(units: np.ndarray, start: int) -> np.ndarray:
+        return np.min([_distances(units, c) for c in centers[start]], axis=0) if centers[start] else np.ones(len(units))
+
     for step in range(k):
-        # Distances get columns of their own, so that the draws share them.
-        left = [F.least(*[_squared_distance(features, p) for p in [*c, c[0]]]).alias(f"_d{s}") for s, c in enumerate(centers) if c]
-        known = points.select(key, *features, *left)
-        picks = []
-        for s in range(starts):
-            for trial in range(TRIALS if step else 1):
-                bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(s), F.lit(step), F.lit(trial), F.col(key)), 11)
-                draw = -F.log((bits.cast("double") + 0.5) / F.lit(2.0**53))
-                picks.append(F.min_by(F.array(*features), F.try_divide(draw, F.col(f"_d{s}")) if step else draw))
-        drawn = list(known.agg(*picks).first())
-        if None in drawn:
+        trials = range(TRIALS if step else 1)
+
+        def draw(marks: np.ndarray, units: np.ndarray) -> list[tuple]:
+            found = []
+            for s in range(starts):
+                far = left(units, s)
+                for t in trials:
+                    draws = np.where(far > 0, _draws(marks, (s * k + step) * TRIALS + t) / np.where(far > 0, far, 1), np.inf)
+                    best = int(np.lexsort((marks, draws))[0])
+                    found.append((s, t, float(draws[best]), int(marks[best]), (units[best] / 10.0**DECIMALS).tolist()))
+            return found
+
+        drawn = {}
+        for r in sorted(_over_points(points, draw, "start long, trial long, draw double, mark long, point array<double>"), reverse=True):
+            drawn[r["start"], r["trial"]] = r["point"] if r["draw"] < np.inf else None
+        if None in drawn.values():
             raise ValueError(f"k-means found only {step} distinct points for k={k}")
-        best = [0] * starts
-        if step:
-            totals = [F.round(F.sum(F.least(f"_d{i // TRIALS}", _squared_distance(features, p))), 9) for i, p in enumerate(drawn)]
-            cost = known.agg(*totals).first()
-            best = [min(range(TRIALS), key=lambda t: (cost[s * TRIALS + t], t)) for s in range(starts)]
-        for s, t in enumerate(best):
-            centers[s].append(list(drawn[s * (TRIALS if step else 1) + t]))
+
+        def cost(_: np.ndarray, units: np.ndarray) -> list[tuple]:
+            return [(s, t, float(np.minimum(left(units, s), _distances(units, p)).sum())) for (s, t), p in drawn.items()]
+
+        total = dict.fromkeys(drawn, 0.0)
+        for r in _over_points(points, cost, "start long, trial long, cost double") if step else ():
+            total[r["start"], r["trial"]] += r["cost"]
+        for s in range(starts):
+            centers[s].append(drawn[s, min(trials, key=lambda t: (round(total[s, t], 9), t))])
     return centers
 
 
-def _by_cluster(points: DataFrame, features: Sequence[str], centers: dict[int, list[list[float]]], *aggs: Column) -> dict:
-    """Aggregates per (start, cluster) of the points nearest to each centre, ``d2`` being the squared distance."""
-    near = []
-    for s, c in centers.items():
-        best = _nearest(features, c)
-        near.append(F.struct(F.lit(s).alias("start"), best["id"].alias("cluster"), best["d2"].alias("d2")))
-    rows = points.select(*features, F.inline(F.array(*near))).groupBy("start", "cluster").agg(F.count(F.lit(1)).alias("n"), *aggs)
-    return {(r["start"], r["cluster"]): r for r in rows.collect()}  # starts * k rows
+def _by_cluster(points: DataFrame, centers: dict[int, list[list[float]]]) -> dict[tuple[int, int], tuple[int, list[int], float]]:
+    """Members, sums of coordinates and cost per (start, cluster) of the points nearest to each centre."""
+
+    def count(_: np.ndarray, units: np.ndarray) -> list[tuple]:
+        found = []
+        for s, own in centers.items():
+            away = np.stack([_distances(units, c) for c in own])
+            near = away.argmin(0)  # the lowest index wins a tie
+            for i in np.unique(near).tolist():
+                members = units[near == i]
+                # In two halves, so that sums of many points fit their type.
+                found.append((s, i, len(members), (members >> 24).sum(0).tolist(), (members & 0xFFFFFF).sum(0).tolist(), float(away[i, near == i].sum())))
+        return found
+
+    total: dict[tuple[int, int], tuple[int, list[int], float]] = {}
+    for r in _over_points(points, count, "start long, cluster long, n long, high array<long>, low array<long>, cost double"):
+        sums = [(h << 24) + low for h, low in zip(r["high"], r["low"], strict=True)]
+        n, known, cost = total.get((r["start"], r["cluster"]), (0, [0] * len(sums), 0.0))
+        total[r["start"], r["cluster"]] = (n + r["n"], [a + b for a, b in zip(known, sums, strict=True)], cost + r["cost"])
+    return total
 
 
 def fit_segments(
@@ -116,36 +181,37 @@ def fit_segments(
     Returns (cluster, center, members, cost), clusters numbered by sorted centre.  Fewer points than
     ``k`` is an error, and so is a start whose centres still move after ``max_iter`` steps.
     """
-    # Twelve decimals hide the last bits of z-scores, which depend on the order of summing.
-    data = points.select(key, *[F.round(F.col(f).cast("double"), 12).alias(f) for f in features]).persist()
-    n = data.count()
+    ship_package(points.sparkSession)
+    n = points.count()
     if n < k:
-        data.unpersist()
         raise ValueError(f"k-means needs at least k={k} points, got {n}")
-    centers = dict(enumerate(_seeds(data, features, k, starts, seed, key)))
-    sums = [F.sum(F.col(f).cast("decimal(28,12)")).alias(f) for f in features]
-    moving = dict(centers)
-    for _ in range(max_iter):
-        found = _by_cluster(data, features, moving, *sums)
-        moved = {}
-        for s, old in moving.items():
-            new = [[float(found[s, i][f] / found[s, i]["n"]) for f in features] if (s, i) in found else old[i] for i in range(k)]
-            centers[s] = new
-            if new != old:
-                moved[s] = new
-        moving = moved
-        if not moving:
-            break
-    else:
-        raise RuntimeError(f"k-means did not settle within {max_iter} steps")
-    final = _by_cluster(data, features, centers, F.sum("d2").alias("cost"))
-    data.unpersist()
+    units = [F.round(F.col(f).cast("double") * F.lit(10.0**DECIMALS)).cast("long").alias(f"_{i}") for i, f in enumerate(features)]
+    data = points.select(F.xxhash64(F.lit(seed), key).alias("_mark"), *units).coalesce(-(-n // PART_POINTS)).persist()
+    try:
+        centers = dict(enumerate(_seeds(data, k, starts * SEEDINGS)))
+        moving = dict(centers)
+        for _ in range(max_iter):
+            found = _by_cluster(data, moving)
+            moved = {}
+            for s, old in moving.items():
+                new = [[total / (found[s, i][0] * 10**DECIMALS) for total in found[s, i][1]] if (s, i) in found else old[i] for i in range(k)]
+                centers[s] = new
+                if new != old:
+                    moved[s] = new
+            moving = moved
+            if not moving:
+                break
+        else:
+            raise RuntimeError(f"k-means did not settle within {max_iter} steps")
+        final = _by_cluster(data, centers)
+    finally:
+        data.unpersist()
     full = [s for s in centers if all((s, i) in final for i in range(k))]
     if not full:
         raise ValueError(f"k-means left a cluster empty in every start for k={k}")
-    best = min(full, key=lambda s: (round(sum(final[s, i]["cost"] for i in range(k)), 9), s))
+    best = min(full, key=lambda s: (round(sum(final[s, i][2] for i in range(k)), 9), s))
     order = sorted(range(k), key=lambda i: centers[best][i])
-    rows = [(new, centers[best][i], final[best, i]["n"], final[best, i]["cost"]) for new, i in enumerate(order)]
+    rows = [(new, centers[best][i], final[best, i][0], final[best, i][2]) for new, i in enumerate(order)]
     return points.sparkSession.createDataFrame(rows, "cluster int, center array<double>, members bigint, cost double")
 
 

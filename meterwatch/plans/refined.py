@@ -15,6 +15,7 @@ from meterwatch.operators.bands import cluster_bands, cluster_bands_exact, featu
 from meterwatch.operators.cleaning import cast_measures, drop_incomplete
 from meterwatch.operators.scaling import apply_scaler_values, fit_scaler, scaler_arrays
 from meterwatch.operators.segments import PROFILE_COLUMNS, centers_of, client_profiles, fit_segments, nearest_centroid
+from meterwatch.operators.skew import join_salted, salt
 from meterwatch.schemas import MEASURES
 from meterwatch.session import cut_lineage
 from meterwatch.sources.layers import layer_scan, write_layer
@@ -54,7 +55,7 @@ def refined_rows(
     if centers is None:
         centers = centers_of(fit_segments(scaled, Z_PROFILE, k=k, starts=starts, seed=seed))
     assignments = nearest_centroid(scaled, Z_PROFILE, centers, distance=None).select("client", "cluster")
-    rows = valid.join(assignments, "client")
+    rows = join_salted(valid.withColumn("_salt", salt(valid, valid.columns)), assignments, ["client"])
     if observation is not None:
         rows = rows.observe(observation, F.count(F.lit(1)).alias("assigned"))
     bands = cluster_bands_exact(rows) if exact_bands else cluster_bands(rows)

@@ -30,3 +30,15 @@ def read_score_requests(spark: SparkSession, path: str) -> DataFrame:
 def table_path(root: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def table_version(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of a table's files: equal as long as the stored data are the same."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(where, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
