@@ -17,7 +17,7 @@ from meterwatch import schemas
 from meterwatch.operators import bands, cleaning, drift, history, holidays, reports, segments, smoothing
 from meterwatch.operators.requests import validate_requests as _validate
 from meterwatch.operators.scaling import apply_scaler_values, fit_scaler, scaler_arrays
-from meterwatch.plans import refresh, trusted
+from meterwatch.plans import backtest, comparison, refresh, trusted
 from meterwatch.plans.refined import Z_PROFILE, build_refined as _build_refined, scaled_profiles, segment_model
 from meterwatch.plans.scoring import LoadedModel, predict_requests, score_readings as _score_readings
 from meterwatch.plans.training import train_detectors as _train
@@ -305,6 +305,43 @@ def backfill_layers(spark, data_dir, root: str | None = None, run_dates: list[st
     return refresh.backfill_layers(spark, raw(spark, data_dir), root or new_folder(spark, "layers"), run_dates)
 
 
+def detector_backtest(spark, data_dir):
+    return backtest.detector_backtest(valid(spark, data_dir))
+
+
+def _two_dates(rows):
+    """The last day of delivery and the same day one year earlier."""
+    return refresh.yearly_dates(rows, 2)
+
+
+def segment_stability(spark, data_dir):
+    rows = raw(spark, data_dir)
+    readings = cleaning.drop_incomplete(cleaning.type_readings(rows), keep=[*cleaning.READING_COLUMNS, "delivered_at"])
+    return comparison.segment_stability(readings, *_two_dates(rows))
+
+
+def detector_drift(spark, data_dir, root: str | None = None, run_dates: list[str] | None = None):
+    """Drift over the runs of ``backfill_layers``, which this trains first."""
+    root = root or new_folder(spark, "layers")
+    return comparison.detector_drift(backfill_layers(spark, data_dir, root, run_dates), root)
+
+
+def replay_requests(spark, data_dir, served: str | None = None, candidate: str | None = None):
+    """Requests answered by two stored models, given by their folders.
+
+    A folder that is not given stands for a model trained now: ``candidate`` from all deliveries, ``served`` from those
+    up to one year earlier.
+    """
+    folders = [served, candidate]
+    if None in folders:
+        rows, root = raw(spark, data_dir), new_folder(spark, "layers")
+        for i, date in enumerate(_two_dates(rows)):
+            if folders[i] is None:
+                _, model = refresh.refresh_layers(spark, refresh.delivered_by(rows, date), root, date)
+                folders[i] = f"{root}/{model}"
+    return comparison.replay_requests(_requests(spark, data_dir), *[load_model(spark, f) for f in folders])
+
+
 def _requests(spark, data_dir):
     return read_score_requests(spark, table_path(data_dir, "score_requests"))
 

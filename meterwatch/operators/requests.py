@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.functions.parsing import DECIMAL_PATTERN, strip
+from meterwatch.operators.bands import ANOMALOUS, NORMAL
 
 REQUEST_FIELDS = ("presion", "temperatura", "volumen")
 FIELD_SCHEMA = ", ".join(f"{f}: string" for f in REQUEST_FIELDS)
@@ -67,6 +68,6 @@ def format_response(cluster: str = "cluster", prediction: str = "prediction", er
 
 
 def response_label(prediction: str = "prediction"):
-    """Display text of a prediction: 1 anomalous, 0 normal, anything else unknown."""
+    """A prediction as users read it; NULL without one."""
     p = F.col(prediction)
-    return F.when(p == 1, "anomalous").when(p == 0, "normal").otherwise("unknown")
+    return F.when(p == 1, ANOMALOUS).when(p == 0, NORMAL)

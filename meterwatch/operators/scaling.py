@@ -27,7 +27,9 @@ def fit_scaler(df: DataFrame, features: Sequence[str], group: str | None = None)
 
 
 def scaler_arrays(scaler_row, features: Sequence[str]) -> tuple[list[float], list[float]]:
-    """(means, scales) lists of one collected scaler row."""
+    """(means, scales) lists of one collected scaler row; ValueError if it was fitted on no rows."""
+    if any(scaler_row[f"mean_{f}"] is None for f in features):
+        raise ValueError("a scaler needs at least one row")
     return (
         [float(scaler_row[f"mean_{f}"]) for f in features],
         [float(scaler_row[f"scale_{f}"]) for f in features],
@@ -55,11 +57,3 @@ def apply_scaler_by_group(
     joined = df.join(F.broadcast(scalers), group, "inner")
     z = {f"z_{f}": (F.col(f) - F.col(f"mean_{f}")) / F.col(f"scale_{f}") for f in features}
     return joined.withColumns(z).drop(*[f"mean_{f}" for f in features], *[f"scale_{f}" for f in features])
-
-
-def scaler_from_arrays(df: DataFrame, features: Sequence[str], mean: str = "mean", scale: str = "scale") -> DataFrame:
-    """Turn array columns ``mean``/``scale`` of a stored scaler into per-feature columns."""
-    cols = []
-    for i, f in enumerate(features):
-        cols += [F.col(mean)[i].alias(f"mean_{f}"), F.col(scale)[i].alias(f"scale_{f}")]
-    return df.select(*[c for c in df.columns if c not in (mean, scale, "features")], *cols)

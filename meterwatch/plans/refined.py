@@ -32,36 +32,39 @@ def scaled_profiles(valid: DataFrame) -> tuple[DataFrame, list[float], list[floa
     return apply_scaler_values(profiles, PROFILE_COLUMNS, mean, scale, Z_PROFILE), mean, scale
 
 
-def segment_model(spark: SparkSession, mean, scale, centers) -> Model:
+def segment_model(spark: SparkSession, mean, scale, centers, bands: DataFrame | None = None) -> Model:
     scaler = spark.createDataFrame([(list(MEASURES), mean, scale)], schemas.SCALER)
     cents = spark.createDataFrame([(i, list(map(float, c))) for i, c in enumerate(centers)], schemas.CENTROIDS)
-    return Model(scaler=scaler, centroids=cents)
+    return Model(scaler=scaler, centroids=cents, bands=bands)
 
 
-def refined_rows(
-    trusted: DataFrame,
-    run_date: str,
-    k: int = 5,
-    seed: int = 42,
-    starts: int = 10,
-    centers: list[list[float]] | None = None,
-    exact_bands: bool = False,
-    observation: Observation | None = None,
+def segment_clients(
+    valid: DataFrame, k: int = 5, seed: int = 42, starts: int = 10, centers: list[list[float]] | None = None
 ) -> tuple[DataFrame, Model]:
-    """Refined rows of trusted rows (lazy) and the segment model they were assigned with."""
-    spark = trusted.sparkSession
-    valid = drop_incomplete(cast_measures(trusted), required=MEASURES, keep=None)
+    """The cluster of each client, and the segment model that gives it."""
     scaled, mean, scale = scaled_profiles(valid)
     if centers is None:
         centers = centers_of(fit_segments(scaled, Z_PROFILE, k=k, starts=starts, seed=seed))
     assignments = nearest_centroid(scaled, Z_PROFILE, centers, distance=None).select("client", "cluster")
+    return assignments, segment_model(valid.sparkSession, mean, scale, centers)
+
+
+def segmented_readings(valid: DataFrame, exact_bands: bool = False, observation: Observation | None = None, **kw) -> tuple[DataFrame, Model]:
+    """Valid readings with their client's cluster and the proxy label, and the model, bands of the clusters included."""
+    assignments, model = segment_clients(valid, **kw)
     rows = join_salted(valid.withColumn("_salt", salt(valid, valid.columns)), assignments, ["client"])
     if observation is not None:
         rows = rows.observe(observation, F.count(F.lit(1)).alias("assigned"))
-    bands = cluster_bands_exact(rows) if exact_bands else cluster_bands(rows)
-    labelled = proxy_label(feature_band_flags(rows, bands))
-    out = labelled.withColumn("processing_date", F.lit(run_date)).select(*schemas.REFINED_COLUMNS)
-    return out, segment_model(spark, mean, scale, centers)
+    bands = cut_lineage(cluster_bands_exact(rows) if exact_bands else cluster_bands(rows))  # one row per cluster
+    model.bands = bands.select(*[f.name for f in schemas.CLUSTER_BANDS.fields])
+    return proxy_label(feature_band_flags(rows, bands)), model
+
+
+def refined_rows(trusted: DataFrame, run_date: str, **kw) -> tuple[DataFrame, Model]:
+    """Refined rows of trusted rows (lazy) and the segment model they were assigned with."""
+    valid = drop_incomplete(cast_measures(trusted), required=MEASURES, keep=None)
+    labelled, model = segmented_readings(valid, **kw)
+    return labelled.withColumn("processing_date", F.lit(run_date)).select(*schemas.REFINED_COLUMNS), model
 
 
 def build_refined(

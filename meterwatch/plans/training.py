@@ -112,6 +112,7 @@ def train_detectors(
     model = Model(
         scaler=segment.scaler,
         centroids=segment.centroids,
+        bands=segment.bands,
         detectors=detectors.select(*[f.name for f in schemas.DETECTORS.fields]),
         trees=trees,
         report=report,

@@ -94,6 +94,10 @@ CENTROIDS = StructType(
     [StructField("cluster", IntegerType()), StructField("center", ArrayType(DoubleType()))]
 )
 
+CLUSTER_BANDS = StructType(
+    [StructField("cluster", IntegerType())] + [StructField(f"{m}_{b}", DoubleType()) for m in MEASURES for b in ("p10", "p90")]
+)
+
 DETECTORS = StructType(
     [
         StructField("cluster", IntegerType()),

@@ -1,13 +1,12 @@
 """Models as tables: the segment model and the per-cluster detectors under one folder.
 
-A model folder holds ``scaler`` (one row), ``centroids`` (k rows), ``detectors`` (one row per
-trained cluster), ``trees`` (the node table, partitioned by cluster) and ``report``.  Loading
-requires the scaler and centroids; a folder without detectors loads with none.
+A model folder holds ``scaler`` (one row), ``centroids`` (k rows), ``bands`` (the measures' usual ranges per
+cluster), ``detectors`` (one row per trained cluster), ``trees`` (the node table, partitioned by cluster) and
+``report``.  Loading requires the scaler and centroids; a folder without the other parts loads with none.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from meterwatch import schemas
 PARTS = {
     "scaler": schemas.SCALER,
     "centroids": schemas.CENTROIDS,
+    "bands": schemas.CLUSTER_BANDS,
     "detectors": schemas.DETECTORS,
     "trees": schemas.TREES,
     "report": schemas.REPORT,
@@ -27,6 +27,7 @@ PARTS = {
 class Model:
     scaler: DataFrame
     centroids: DataFrame
+    bands: DataFrame | None = None
     detectors: DataFrame | None = None
     trees: DataFrame | None = None
     report: DataFrame | None = None
@@ -65,7 +66,3 @@ def load_model(spark: SparkSession, root: str) -> Model:
         else:
             parts[name] = spark.createDataFrame([], schema)
     return Model(**parts)
-
-
-def model_name(root: str) -> str:
-    return os.path.basename(root.rstrip("/"))
