@@ -98,12 +98,19 @@ class CuckooFilter:
         return False
 
     def delete(self, key: np.ndarray) -> None:
+        """Take out a key that was inserted.
+
+        If several tables hold its fingerprint, one may stand for another key there, so all of them stay. The key is then
+        still reported, as keys are that share a fingerprint with one of the filter.
+        """
+        holding = []
         for table in self.tables:
             prints, first, second = self.places(key[None], len(table))
-            for at in (first[0], second[0]):
-                if (slot := np.flatnonzero(table[at] == prints[0])).size:
-                    table[at, slot[0]] = 0
-                    return
+            places = [(at, slot) for at in (first[0], second[0]) for slot in np.flatnonzero(table[at] == prints[0])]
+            holding += [(table, places[0])] if places else []
+        if len(holding) == 1:
+            table, place = holding[0]
+            table[place] = 0
 
 
 def _numbers(keys: list[bytes]) -> np.ndarray:

@@ -26,6 +26,11 @@ RULES = {
 }
 
 
+#: Matches whose places are collected together. An array is copied for each element that it gains, so long ones would
+#: take time with the square of their length.
+TOGETHER = 128
+
+
 def rule_version(rules: dict[str, tuple[str, int, int]]) -> str:
     return hashlib.sha256(repr(sorted(rules.items())).encode()).hexdigest()[:16]
 
@@ -45,7 +50,17 @@ def findings(text: Column, kind: str, pattern: str, group: int, least: int) -> C
         found = F.array_append(seen["found"], F.struct(start.alias("start"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, found).otherwise(seen["found"]).alias("found"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda seen: seen["found"])
+    def add_all(seen: Column, some: Column) -> Column:
+        added = F.aggregate(some, F.struct(seen["at"].alias("at"), none.alias("found")), add)
+        return F.struct(added["at"].alias("at"), F.array_append(seen["found"], added["found"]).alias("found"))
+
+    def places(matches: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(TOGETHER))
+        nothing = F.expr("cast(array() as array<array<struct<start: int, end: int>>>)")
+        groups = F.transform(starts, lambda i: F.slice(matches, i, TOGETHER))
+        return F.flatten(F.aggregate(groups, F.struct(F.lit(0).alias("at"), nothing.alias("found")), add_all, lambda seen: seen["found"]))
+
+    found = F.transform(F.array(parts), places)[0]  # so that the matches are found once, not for each group
     return F.when(text.rlike(pattern), F.transform(found, lambda f: F.struct(f["start"].alias("start"), F.lit([*RULES].index(kind) if kind in RULES else len(RULES)).alias("order"), F.lit(kind).alias("kind"), f["end"].alias("end")))).otherwise(
         F.expr("cast(array() as array<struct<start: int, order: int, kind: string, end: int>>)")
     )

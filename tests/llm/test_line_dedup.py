@@ -87,3 +87,15 @@ def test_filter_holds_what_was_inserted_and_not_deleted():
     again = CuckooFilter(found.stored())
     assert again.contains(keys[8000:9000]).all()
     assert not again.contains(keys[:8000]).any()
+
+
+def test_deleting_a_key_forgets_no_other():
+    """Two keys share a fingerprint and a bucket in the first table, but not in the second."""
+    first, second = np.array([5, 3], "u8"), np.array([5, 3 + 1024], "u8")
+    found = CuckooFilter()
+    found.insert(first)
+    found.tables.append(np.zeros((2048, 4), "<u4"))
+    found.insert(second)
+    found.delete(second)
+    assert found.contains(first[None]).all()
+    assert not found.contains(np.array([[6, 3]], "u8")).any()
