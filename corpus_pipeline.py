@@ -36,12 +36,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     by their text: equal ones count as one document, which is kept unless it is a near copy of another one.
     """
     unnamed = F.xxhash64("text").bitwiseAND(2**62 - 1) + F.lit(2**62)  # above usual ids, so a copy with an id is preferred
-    rows = docs.withColumn("own_id", F.coalesce("doc_id", unnamed))
-    repeated = stage(rows.groupBy("own_id").count().where("count > 1").select("own_id"), "repeated-ids")
-    chosen = stage(rows.join(repeated, "own_id", "left_semi").dropDuplicates(["own_id"]), "chosen-rows")
-    rows = rows.join(repeated, "own_id", "left_anti").unionByName(chosen)
-    kept = near_duplicates(rows, "own_id").where("own_id = component_id").select("own_id")
-    return rows.join(kept, "own_id", "left_semi").select(docs.columns)
+    own = "own_id"
+    while own in docs.columns:
+        own += "_"
+    rows = docs.withColumn(own, F.coalesce("doc_id", unnamed))
+    repeated = stage(rows.groupBy(own).agg(F.count("*").alias("rows")).where("rows > 1").select(own), "repeated-ids")
+    chosen = stage(rows.join(repeated, own, "left_semi").dropDuplicates([own]), "chosen-rows")
+    rows = rows.join(repeated, own, "left_anti").unionByName(chosen)
+    kept = near_duplicates(rows.select(own, "text"), own).where(F.col(own) == F.col("component_id")).select(own)
+    return rows.join(kept, own, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
