@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch import schemas
-from meterwatch.operators import bands, cleaning, drift, history, holidays, reports, segments, smoothing
+from meterwatch.operators import aliases, bands, cleaning, consumption, drift, history, holidays, quarantine, reports, seasons, segments, smoothing
 from meterwatch.operators.requests import validate_requests as _validate
 from meterwatch.operators.scaling import apply_scaler_values, fit_scaler, scaler_arrays
 from meterwatch.plans import backtest, comparison, refresh, trusted
 from meterwatch.plans.refined import Z_PROFILE, build_refined as _build_refined, scaled_profiles, segment_model
+from meterwatch.plans import scoring
 from meterwatch.plans.scoring import LoadedModel, predict_requests, score_readings as _score_readings
 from meterwatch.plans.training import train_detectors as _train
 from meterwatch.plans.trusted import build_trusted as _build_trusted
@@ -129,6 +130,30 @@ def late_readings(spark, data_dir):
     return history.late_readings(raw(spark, data_dir))
 
 
+def seasonal_anomalies(spark, data_dir):
+    return seasons.seasonal_anomalies(valid(spark, data_dir))
+
+
+def level_shifts(spark, data_dir):
+    return seasons.level_shifts(valid(spark, data_dir))
+
+
+def monthly_consumption(spark, data_dir):
+    typed = cleaning.type_readings(raw(spark, data_dir))
+    return consumption.monthly_consumption(cleaning.drop_incomplete(typed, keep=[*cleaning.READING_COLUMNS, "delivered_at"]))
+
+
+def rejected_readings(spark, data_dir, quarantine_path: str | None = None):
+    """Readings without a valid version. All invalid rows are written to ``quarantine_path``, by default a new folder."""
+    marked = quarantine.with_reasons(raw(spark, data_dir))
+    marked.where("reasons != ''").write.mode("append").parquet(quarantine_path or new_folder(spark, "quarantine"))
+    return quarantine.rejected_readings(marked)
+
+
+def client_aliases(spark, data_dir):
+    return aliases.client_aliases(raw(spark, data_dir))
+
+
 # Profiles and segments -------------------------------------------------------------------------
 
 
@@ -374,6 +399,13 @@ def score_readings(spark, data_dir):
     return _score_readings(refined, LoadedModel(load_model(spark, model_root)))
 
 
+def explain_anomalies(spark, data_dir):
+    date = _today()
+    _t, refined_path, model_root = trained(spark, data_dir, date)
+    refined = layers.layer_scan(spark, refined_path, schemas.REFINED, date)
+    return scoring.explain_anomalies(refined, LoadedModel(load_model(spark, model_root)))
+
+
 def model_roundtrip(spark, data_dir):
     """Copy the trained model to a new root, load it back and score the requests with it."""
     _t, _r, model_root = trained(spark, data_dir)

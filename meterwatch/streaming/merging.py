@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,11 +41,15 @@ def merged(versions: DataFrame) -> DataFrame:
     return newest.select(*KEY, "_newest.*", "versions").select(*[f.split()[0] for f in SCHEMA.split(", ")])
 
 
+def delivered_file() -> Column:
+    """The file of a row; a re-sent file counts as the one that it repeats."""
+    return F.regexp_replace("source_file", r"_resend\.xlsx\z", ".xlsx")
+
+
 def reading_versions(raw: DataFrame) -> DataFrame:
-    """Valid rows as single versions; a re-sent file counts as the file that it repeats."""
+    """Valid rows as single versions."""
     valid = drop_incomplete(type_readings(raw), keep=None)
-    file = F.regexp_replace("source_file", r"_resend\.xlsx\z", ".xlsx")
-    return valid.select(file.alias("file"), "client", "sheet_row", *VERSION, F.lit(1).cast("bigint").alias("versions"))
+    return valid.select(delivered_file().alias("file"), "client", "sheet_row", *VERSION, F.lit(1).cast("bigint").alias("versions"))
 
 
 def _runs(spark: SparkSession, root: str) -> dict[tuple[int, int], str]:

@@ -1,21 +1,34 @@
-"""Detectors: the report equals metrics recomputed from the scored rows; far outliers score lowest."""
+"""Detectors: the report equals metrics recomputed from the scored rows; far outliers are found and explained."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from meterwatch import schemas
 from meterwatch.operators.evaluation import binary_metrics
+from meterwatch.plans.refined import segment_model
+from meterwatch.plans.scoring import LoadedModel, explain_anomalies, score_readings
 from meterwatch.plans.training import fit_detectors
 
 
-def test_report_equals_recomputed_metrics(spark):
-    rows = spark.range(600).selectExpr(
+@pytest.fixture(scope="module")
+def rows(spark):
+    """Readings of two clusters; the first 20 are far off in one measure, pressure or volume."""
+    return spark.range(600).selectExpr(
         "id as reading_id", "'a' as client", "cast(id % 2 as int) as cluster",
-        "double(hash(id) % 100) / 50 + if(id < 20, 40, 0) as pressure",
+        "double(hash(id) % 100) / 50 + if(id < 10, 40, 0) as pressure",
         "double(hash(id, 1) % 100) / 50 as temperature",
-        "double(hash(id, 2) % 100) / 50 as volume",
+        "double(hash(id, 2) % 100) / 50 - if(id between 10 and 19, 40, 0) as volume",
         "cast(id < 20 as int) as proxy_flag",
     )
-    detectors, trees, scored = fit_detectors(rows)
+
+
+@pytest.fixture(scope="module")
+def fitted(rows):
+    return fit_detectors(rows)
+
+
+def test_report_equals_recomputed_metrics(fitted):
+    detectors, trees, scored = fitted
     assert trees.select("cluster", "tree").distinct().count() == 200
     limits = detectors.select("cluster", "threshold")
     judged = scored.join(limits, "cluster").withColumn("prediction", (F.col("score") < F.col("threshold")).cast("int"))
@@ -23,3 +36,19 @@ def test_report_equals_recomputed_metrics(spark):
     got = {r["cluster"]: r["f1"] for r in detectors.collect()}
     assert set(got) == {0, 1} and got == pytest.approx(want)
     assert min(got.values()) > 0.9
+
+
+def test_causes_of_planted_outliers(spark, rows, fitted):
+    detectors, trees, _ = fitted
+    model = segment_model(spark, [0.0] * 3, [1.0] * 3, [[0.0] * 3, [1.0] * 3])
+    model.detectors, model.trees = detectors.select(*[f.name for f in schemas.DETECTORS.fields]), trees
+    loaded = LoadedModel(model)
+    found = {r["reading_id"]: r for r in explain_anomalies(rows, loaded).collect()}
+    assert {i: found[i]["cause"] for i in range(20)} == {i: "pressure" if i < 10 else "volume" for i in range(20)}
+
+    # The gain is the score with that measure at the mean, less the score as it is.
+    means = {r["cluster"]: r["mean"] for r in detectors.collect()}
+    level = F.when(F.col("cluster") == 0, means[0][2]).otherwise(means[1][2])
+    before, after = ({r["reading_id"]: r["score"] for r in score_readings(d, loaded).collect()} for d in (rows, rows.withColumn("volume", level)))
+    for i, r in found.items():
+        assert r["score"] == pytest.approx(before[i]) and r["volume_gain"] == pytest.approx(after[i] - before[i])
