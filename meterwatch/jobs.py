@@ -222,11 +222,8 @@ def workbook_scan(spark, data_dir):
 
 def union_tagged(spark, data_dir):
     files = read_workbook_files(spark, table_path(data_dir, "workbook_files"))
-    stacked = workbooks.union_tagged(workbooks.type_decoded(workbooks.decode_workbooks(files)))
-    obs = F.col("Observacion") if "Observacion" in stacked.columns else F.lit(None).cast("string")
-    return stacked.select(
-        "path", "client", "sheet_row", "ts", "pressure", "temperature", "volume", obs.alias("observacion")
-    )
+    typed = workbooks.type_decoded(workbooks.decode_workbooks(files))
+    return workbooks.union_tagged(typed, {"Observacion": "observacion"})
 
 
 def _layers(spark, data_dir, dates):
@@ -271,7 +268,7 @@ def register_layers(spark, data_dir, databases=("trusted", "refined"), run_date:
     catalog = new_folder(spark, "catalog")
     out = None
     for db, path in zip(databases, (trusted_path, refined_path)):
-        layers.register_table(spark, db, "readings", path, f"{catalog}/{db}.db")
+        layers.register_table(spark, db, "readings", path, f"{catalog}/{db}.db", replace=True)
         part = layers.partition_rows(spark, db, "readings")
         out = part if out is None else out.unionByName(part)
     return out

@@ -33,9 +33,12 @@ def read_layer(spark: SparkSession, path: str, partition: str = PARTITION) -> Da
 
 
 def latest_partition(spark: SparkSession, path: str, partition: str = PARTITION) -> str | None:
-    """The greatest run date present under a layer folder (read from partition values only)."""
-    row = read_layer(spark, path, partition).select(F.max(partition)).first()
-    return row[0] if row else None
+    """The greatest run date under a layer folder, from the names of its folders alone."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [e.getPath().getName().partition("=") for e in entries]
+    return max((date for name, _, date in names if name == partition and date != "__HIVE_DEFAULT_PARTITION__"), default=None)
 
 
 def layer_scan(
@@ -69,9 +72,13 @@ def register_table(
     location: str,
     database_location: str | None = None,
     partition: str = PARTITION,
+    replace: bool = False,
 ) -> None:
     """Declare (or refresh) an external Parquet table partitioned by run date over a folder.
 
+    A table of that name over another folder is an error. With ``replace`` it is declared anew, which leaves its files
+    where they are; a table whose files Spark manages is never replaced.
+
     The schema is the one written, merged over every partition; columns added by later runs are
     added to the table, and a column whose type changed makes the schema merge fail.
     """
@@ -85,8 +92,10 @@ def register_table(
         where = [r.data_type for r in info if r.col_name == "Location"]
         if where and where[0].rstrip("/").endswith(location.rstrip("/").split(":")[-1]):
             current = spark.table(name).schema
-        else:
+        elif replace and any(r.col_name == "Type" and r.data_type == "EXTERNAL" for r in info):
             spark.sql(f"DROP TABLE {name}")
+        else:
+            raise ValueError(f"{name} is already a table over {where[0] if where else 'another place'}")
     if current is None:
         part_type = merged[partition].dataType.simpleString()
         spark.sql(

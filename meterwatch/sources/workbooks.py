@@ -196,17 +196,22 @@ def workbook_scan(files: DataFrame) -> DataFrame:
     return typed.select("path", "client", "sheet_row", "ts", "pressure", "temperature", "volume")
 
 
-def union_tagged(decoded_typed: DataFrame, client_headers: tuple[str, ...] = ("client", "cliente")) -> DataFrame:
-    """Stack sheets by header: the standard columns plus one column per other header text.
+def union_tagged(decoded_typed: DataFrame, extras: dict[str, str] | None = None, client_headers: tuple[str, ...] = ("client", "cliente")) -> DataFrame:
+    """Stack sheets by header: the standard columns plus one column for each other header text.
 
     Headers are matched by exact text; a sheet without a header gets NULL there; the sheet name
-    replaces any client column of the sheet.  The set of extra headers is small, so it is
-    collected to name the columns.
+    replaces any client column of the sheet.  ``extras`` names the columns for the headers that are wanted.  By default
+    all are, under their own text, with ``_`` added where that would differ from another column in case only.  The set of
+    extra headers is small, so it is collected to name the columns.
     """
-    keys = [
-        r[0]
-        for r in decoded_typed.select(F.explode(F.map_keys("extras"))).distinct().collect()
-        if r[0].lower() not in client_headers
-    ]
     base = ["path", "client", "sheet_row", "ts", "pressure", "temperature", "volume"]
-    return decoded_typed.select(*base, *[F.col("extras")[k].alias(k) for k in sorted(keys)])
+    if extras is None:
+        found = [r[0] for r in decoded_typed.select(F.explode(F.map_keys("extras"))).distinct().collect()]
+        extras, taken = {}, {*base}
+        for header in sorted(h for h in found if h.lower() not in client_headers):
+            name = header
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            extras[header] = name
+    return decoded_typed.select(*base, *[F.col("extras")[header].alias(name) for header, name in extras.items()])

@@ -26,6 +26,16 @@ def test_layer_and_table(spark, tmp_path):
     found = layers.layer_sql(spark, "select a, b from layer_test.rows where processing_date >= '2024-01-02'", str(tmp_path / "result"))
     assert sorted(map(tuple, found.collect())) == [(3, None), (4, None), (5, "x")]
 
+    # A table of that name elsewhere is only replaced on request.
+    other = str(tmp_path / "other")
+    layers.write_layer(spark.createDataFrame([(9, "2024-01-01")], "a int, processing_date string"), other)
+    with pytest.raises(ValueError, match="already a table"):
+        layers.register_table(spark, "layer_test", "rows", other, home)
+    layers.register_table(spark, "layer_test", "rows", other, home, replace=True)
+    assert spark.table("layer_test.rows").count() == 1
+    layers.register_table(spark, "layer_test", "rows", path, home, replace=True)
+    assert spark.table("layer_test.rows").count() == 4
+
     write([("y", "2024-01-04")], "a string, processing_date string")
     with pytest.raises(Exception, match="(?i)merge"):
         layers.register_table(spark, "layer_test", "rows", path, home)

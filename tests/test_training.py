@@ -1,13 +1,18 @@
 """Detectors: the report equals metrics recomputed from the scored rows; far outliers are found and explained."""
 
+import json
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from meterwatch import schemas
 from meterwatch.operators.evaluation import binary_metrics
 from meterwatch.plans.refined import segment_model
-from meterwatch.plans.scoring import LoadedModel, explain_anomalies, score_readings
+from meterwatch.plans.scoring import LoadedModel, explain_anomalies, predict_requests, score_readings
 from meterwatch.plans.training import fit_detectors
+from meterwatch.streaming.requests import stream_predictions
+from meterwatch.streaming.sources import request_stream
 
 
 @pytest.fixture(scope="module")
@@ -38,11 +43,48 @@ def test_report_equals_recomputed_metrics(fitted):
     assert min(got.values()) > 0.9
 
 
-def test_causes_of_planted_outliers(spark, rows, fitted):
+@pytest.fixture(scope="module")
+def loaded(spark, fitted):
+    """Three segments, at 0, 1 and 200; the last one has no detector."""
     detectors, trees, _ = fitted
-    model = segment_model(spark, [0.0] * 3, [1.0] * 3, [[0.0] * 3, [1.0] * 3])
+    model = segment_model(spark, [0.0] * 3, [1.0] * 3, [[0.0] * 3, [1.0] * 3, [200.0] * 3])
     model.detectors, model.trees = detectors.select(*[f.name for f in schemas.DETECTORS.fields]), trees
-    loaded = LoadedModel(model)
+    return LoadedModel(model)
+
+
+def test_requests_in_batches_and_streams(spark, loaded, tmp_path):
+    values = [(0.2, 0.1, 0.3), (0.9, 1.2, 1.0), (60.0, 0.5, 0.5), (199.0, 201.0, 200.0), None, (0.5, 0.5, 0.5)]
+    bodies = [f'{{"presion": {v[0]}, "temperatura": {v[1]}, "volumen": {v[2]}}}' if v else "{}" for v in values]
+    requests = spark.createDataFrame([(i, datetime(2024, 1, 1), None, "api", b) for i, b in enumerate(bodies)], schemas.SCORE_REQUESTS)
+    batch = {r["request_id"]: r for r in predict_requests(requests, loaded).collect()}
+    for i, v in enumerate(values):
+        row = batch[i]
+        if v is None:
+            assert row["cluster"] is None and "erro" in json.loads(row["response"])
+            continue
+        cluster = min(range(3), key=lambda c: (sum((x - (0, 1, 200)[c]) ** 2 for x in v), c))
+        assert row["cluster"] == cluster
+        if cluster == 2:
+            assert row["error"] and row["prediction"] is None
+            continue
+        reading = spark.createDataFrame([(i, cluster, *v)], "reading_id long, cluster int, pressure double, temperature double, volume double")
+        alone = score_readings(reading, loaded).first()
+        assert row["score"] == pytest.approx(alone["score"]) and row["prediction"] == alone["prediction"]
+        assert json.loads(row["response"]) == {"cluster": cluster, "prediccion": row["prediction"]}
+    assert batch[2]["prediction"] == 1
+
+    # The stream stops and starts again; each request is answered once, as in the batch.
+    arrivals, sink, progress = (str(tmp_path / n) for n in ("arrivals", "sink", "progress"))
+    for part in ("request_id < 2", "request_id >= 2"):
+        requests.where(part).coalesce(1).write.mode("append").parquet(arrivals)
+        stream_predictions(request_stream(spark, arrivals), loaded, sink, progress).awaitTermination()
+    streamed = sorted(spark.read.parquet(sink).collect(), key=lambda r: r["request_id"])
+    assert [r["response"] for r in streamed] == [batch[i]["response"] for i in range(len(values))]
+    assert [r["score"] for r in streamed] == [batch[i]["score"] and pytest.approx(batch[i]["score"]) for i in range(len(values))]
+
+
+def test_causes_of_planted_outliers(spark, rows, fitted, loaded):
+    detectors, _, _ = fitted
     found = {r["reading_id"]: r for r in explain_anomalies(rows, loaded).collect()}
     assert {i: found[i]["cause"] for i in range(20)} == {i: "pressure" if i < 10 else "volume" for i in range(20)}
 
