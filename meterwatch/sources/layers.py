@@ -57,7 +57,7 @@ def layer_scan(
         date = latest_partition(spark, path, partition)
     reader = spark.read.schema(schema).option("basePath", path)
     df = reader.parquet(path)
-    return df.where(F.col(partition) == F.lit(date))
+    return df.where(F.col(partition) == F.lit(date)).select(*schema.names)
 
 
 def _ddl(schema: StructType, partition: str) -> str:
