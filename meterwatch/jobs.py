@@ -28,7 +28,7 @@ from meterwatch.session import new_folder
 from meterwatch.sources import layers, workbooks
 from meterwatch.sources.models import load_model, save_model
 from meterwatch.sources.tables import read_meter_readings, read_score_requests, read_workbook_files, table_path, table_version
-from meterwatch.streaming import merging
+from meterwatch.streaming import arrivals, merging
 from meterwatch.streaming import readings as stream_readings
 from meterwatch.streaming.requests import stream_predictions
 from meterwatch.streaming.sources import meter_reading_stream, request_stream, stream_path
@@ -453,6 +453,13 @@ def merge_deliveries(spark, data_dir, root: str | None = None):
     return merging.current_readings(spark, root)
 
 
+def label_on_arrival(spark, data_dir, root: str | None = None):
+    """Labels under ``root``, by default a new folder, after the files that have arrived since the last call."""
+    root = root or new_folder(spark, "arrival-labels")
+    arrivals.label_on_arrival(meter_reading_stream(spark, stream_path(data_dir, "meter_readings")), root).awaitTermination()
+    return arrivals.arrival_labels(spark, root)
+
+
 def stream_stage_counts(spark, data_dir):
     sink, ck = new_folder(spark, "stage-count-stream"), new_folder(spark, "stage-count-stream-checkpoint")
     q = stream_readings.stream_stage_counts(meter_reading_stream(spark, stream_path(data_dir, "meter_readings")), sink, ck)

@@ -3,29 +3,21 @@
 A reading is a row of a sheet: one file, client and row number.  Re-sent and corrected rows are versions of it, and the
 one delivered last is current.
 
-The table is a folder of *runs*.  Each batch of arrivals adds one: its readings, each with its newest version and the
-number of versions.  Runs hold partial results that can be merged in any order, so neither the split of the arrivals nor
-their order matters, and an older version that comes late changes the count only.  Nothing is ever rewritten in place.
-After every ``FANOUT`` runs one more is written that covers them, and again after every ``FANOUT`` of those, so that a
-reading is copied a few times in its life and a reader merges few runs however many batches there were.
-
-A run counts once its write has succeeded.  A batch that is repeated after a stop finds its run there, or writes a new
-one if the first attempt did not get that far.  The stream's progress lies in the same folder, because the numbers of
-batches only make sense with it.  Runs that a wider one covers are no longer read and may be deleted.
+The table is stored as runs of batches (see ``runs``), each with its readings, their newest version and the number of
+versions.  These can be merged in any order, so neither the split of the arrivals nor their order matters, and an older
+version that comes late changes the count only.  The stream's progress lies in the same folder, because the numbers of
+batches only make sense with it.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterwatch.operators.cleaning import drop_incomplete, type_readings
 from meterwatch.schemas import MEASURES
-
-FANOUT = 8
+from meterwatch.streaming.runs import add_run, complete_runs, read_runs, widest
 
 KEY = ["file", "client", "sheet_row"]
 VERSION = ["delivered_at", "reading_id", "ts", *MEASURES]
@@ -52,45 +44,9 @@ def reading_versions(raw: DataFrame) -> DataFrame:
     return valid.select(delivered_file().alias("file"), "client", "sheet_row", *VERSION, F.lit(1).cast("bigint").alias("versions"))
 
 
-def _runs(spark: SparkSession, root: str) -> dict[tuple[int, int], str]:
-    """Folders of complete runs by their first and last batch."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{root}/runs")
-    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found: dict[tuple[int, int], str] = {}
-    for entry in store.listStatus(folder) if store.exists(folder) else ():
-        name = entry.getPath().getName()
-        if store.exists(jvm.org.apache.hadoop.fs.Path(entry.getPath(), "_SUCCESS")):
-            first, last, _ = name.split("-")
-            found[int(first), int(last)] = min(name, found.get((int(first), int(last)), name))
-    return {batches: f"{root}/runs/{name}" for batches, name in found.items()}
-
-
-def _widest(runs: dict[tuple[int, int], str], first: int = 0, last: float = float("inf")) -> list[str]:
-    """Runs that together hold the batches from ``first`` to ``last``, each batch once."""
-    chosen, end = [], first - 1
-    for a, b in sorted(runs, key=lambda r: (r[0], -r[1])):
-        if a > end and b <= last:
-            chosen.append(runs[a, b])
-            end = b
-    return chosen
-
-
-def _write(rows: DataFrame, root: str, first: int, last: int) -> None:
-    rows.write.parquet(f"{root}/runs/{first}-{last}-{uuid.uuid4().hex}")
-
-
 def store_batch(batch: DataFrame, number: int, root: str) -> None:
     """Add the arrivals of one batch to the table, and merge runs that are due."""
-    spark = batch.sparkSession
-    if (number, number) not in _runs(spark, root):
-        _write(merged(reading_versions(batch)), root, number, number)
-    width = FANOUT
-    while (number + 1) % width == 0:
-        first, runs = number + 1 - width, _runs(spark, root)
-        if (first, number) not in runs:
-            _write(merged(spark.read.schema(SCHEMA).parquet(*_widest(runs, first, number))), root, first, number)
-        width *= FANOUT
+    add_run(merged(reading_versions(batch)), number, root, SCHEMA, merged)
 
 
 def merge_deliveries(arrivals: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
@@ -101,8 +57,6 @@ def merge_deliveries(arrivals: DataFrame, root: str, available_now: bool = True)
 
 def current_readings(spark: SparkSession, root: str) -> DataFrame:
     """The table's rows: the newest version of each reading and how many versions there were."""
-    runs = _widest(_runs(spark, root))
-    if not runs:
-        return spark.createDataFrame([], SCHEMA)
-    stored = spark.read.schema(SCHEMA).parquet(*runs)
-    return stored if len(runs) == 1 else merged(stored)
+    runs = widest(complete_runs(spark, root))
+    stored = read_runs(spark, runs, SCHEMA)
+    return merged(stored) if len(runs) > 1 else stored

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from meterwatch import schemas
-from meterwatch.streaming import merging
+from meterwatch.streaming import merging, runs
 from meterwatch.streaming.sources import meter_reading_stream
 
 
@@ -56,7 +56,7 @@ def test_files_in_any_order_with_stops(spark, deliveries, tmp_path):
         assert stored(spark, root) == expected(shuffled[:done])
     assert done == len(deliveries)
     # Eight batches have been merged into one run, so three runs are read for ten batches.
-    assert len(merging._widest(merging._runs(spark, root))) == 3
+    assert len(runs.widest(runs.complete_runs(spark, root))) == 3
 
 
 def test_repeated_and_broken_batches(spark, deliveries, tmp_path):
