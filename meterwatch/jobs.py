@@ -31,6 +31,7 @@ from meterwatch.sources.tables import read_meter_readings, read_score_requests,
 from meterwatch.streaming import arrivals, merging
 from meterwatch.streaming import readings as stream_readings
 from meterwatch.streaming.requests import stream_predictions
+from meterwatch.streaming import smoothing as stream_smoothing
 from meterwatch.streaming.sources import meter_reading_stream, request_stream, stream_path
 
 
@@ -189,8 +190,9 @@ def preview(spark, data_dir):
     return trusted.preview(raw(spark, data_dir))
 
 
-def build_trusted(spark, data_dir, run_date: str | None = None):
-    out, _counts = _build_trusted(spark, raw(spark, data_dir), new_folder(spark, "trusted"), run_date or _today())
+def build_trusted(spark, data_dir, run_date: str | None = None, path: str | None = None):
+    """The trusted layer of the run date, written to ``path``, by default a new folder."""
+    out, _counts = _build_trusted(spark, raw(spark, data_dir), path or new_folder(spark, "trusted"), run_date or _today())
     return out
 
 
@@ -239,12 +241,20 @@ def _layers(spark, data_dir, dates):
     return trusted_path, refined_path, model_roots
 
 
-def build_refined(spark, data_dir, run_date: str | None = None):
+def build_refined(
+    spark, data_dir, run_date: str | None = None, trusted_path: str | None = None, path: str | None = None, model_root: str | None = None
+):
+    """The refined layer of the run date, written to ``path``, with the segment model in ``model_root``.
+
+    It is made from the stored trusted layer in ``trusted_path``; without one, that layer is built first. Folders that
+    are not given are new ones.
+    """
     date = run_date or _today()
-    trusted_path = new_folder(spark, "trusted")
-    _build_trusted(spark, raw(spark, data_dir), trusted_path, date)
+    if trusted_path is None:
+        trusted_path = new_folder(spark, "trusted")
+        _build_trusted(spark, raw(spark, data_dir), trusted_path, date)
     out, _model, _assigned = _build_refined(
-        spark, trusted_path, new_folder(spark, "refined"), new_folder(spark, "segments"), date
+        spark, trusted_path, path or new_folder(spark, "refined"), model_root or new_folder(spark, "segments"), date
     )
     return out
 
@@ -373,10 +383,15 @@ def validate_requests(spark, data_dir):
     return out.select("request_id", "presion", "temperatura", "volumen", "error")
 
 
-def predict_batch(spark, data_dir):
-    _t, _r, model_root = trained(spark, data_dir)
-    model = LoadedModel(load_model(spark, model_root))
-    out = new_folder(spark, "predictions")
+def _model(spark, data_dir, model_root):
+    """The model stored in ``model_root``, or one trained now if that is None."""
+    return LoadedModel(load_model(spark, model_root or trained(spark, data_dir)[2]))
+
+
+def predict_batch(spark, data_dir, model_root: str | None = None, path: str | None = None):
+    """Answers to all requests by the model in ``model_root``, written to ``path``; by default a new model and folder."""
+    model = _model(spark, data_dir, model_root)
+    out = path or new_folder(spark, "predictions")
     predict_requests(_requests(spark, data_dir), model).write.parquet(out)
     return spark.read.parquet(out)
 
@@ -413,10 +428,11 @@ def model_roundtrip(spark, data_dir):
     return predict_requests(_requests(spark, data_dir), reloaded)
 
 
-def predict_stream(spark, data_dir):
-    _t, _r, model_root = trained(spark, data_dir)
-    model = LoadedModel(load_model(spark, model_root))
-    sink, ck = new_folder(spark, "prediction-stream"), new_folder(spark, "prediction-stream-checkpoint")
+def predict_stream(spark, data_dir, model_root: str | None = None, root: str | None = None):
+    """Answers under ``root`` after the requests that have arrived since the last call, by the model in ``model_root``."""
+    model = _model(spark, data_dir, model_root)
+    root = root or new_folder(spark, "prediction-stream")
+    sink, ck = f"{root}/predictions", f"{root}/progress"
     q = stream_predictions(request_stream(spark, stream_path(data_dir, "score_requests")), model, sink, ck)
     q.awaitTermination()
     return spark.read.schema(
@@ -460,6 +476,14 @@ def label_on_arrival(spark, data_dir, root: str | None = None):
     return arrivals.arrival_labels(spark, root)
 
 
+def stream_moving_average(spark, data_dir, root: str | None = None, delay_days: int = 30):
+    """Final averages under ``root``, by default a new folder, after the files that have arrived since the last call."""
+    root = root or new_folder(spark, "smoothed-stream")
+    rows = meter_reading_stream(spark, stream_path(data_dir, "meter_readings"))
+    stream_smoothing.stream_moving_average(rows, root, delay_days).awaitTermination()
+    return stream_smoothing.final_averages(spark, root)
+
+
 def stream_stage_counts(spark, data_dir):
     sink, ck = new_folder(spark, "stage-count-stream"), new_folder(spark, "stage-count-stream-checkpoint")
     q = stream_readings.stream_stage_counts(meter_reading_stream(spark, stream_path(data_dir, "meter_readings")), sink, ck)

@@ -16,9 +16,9 @@ With partition keys the same steps run inside each key, so one hot key is split
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -29,18 +29,19 @@ def _age(column: str, unit: str) -> Column:
     return days if unit == "DAY" else days.cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
 
 
-def moving_average(
+def over_neighbours(
     df: DataFrame,
-    value: str,
+    columns: Callable[[WindowSpec], dict[str, Column]],
     order: Iterable[str],
     partition_by: Iterable[str] = (),
     preceding: int = 4,
     following: int = 3,
-    out: str = "pressure_smooth",
     bucket: Column | None = None,
     block_rows: int = 1 << 16,
 ) -> DataFrame:
-    """Mean of ``value`` over the rows ``preceding`` before to ``following`` after each row.
+    """Add ``columns`` that look at the rows from ``preceding`` before to ``following`` after each row.
+
+    ``columns`` takes an ordered window and returns expressions over it by name.
 
     ``order`` must order rows totally (end it with a unique key); it and ``partition_by`` must
     not be NULL.  ``bucket`` must not decrease along ``order``; the default is the minute of the
@@ -61,12 +62,28 @@ def moving_average(
     first = F.floor((F.col("_rn") - following) / block_rows)
     last = F.floor((F.col("_rn") + preceding) / block_rows)
     d = d.withColumn("_blk", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
-    frame = Window.partitionBy(*keys, "_blk").orderBy("_rn").rowsBetween(-preceding, following)
-    d = d.withColumn(out, F.avg(value).over(frame))
+    frame = Window.partitionBy(*keys, "_blk").orderBy("_rn")
+    d = d.withColumns(columns(frame))
     owned = F.floor(F.col("_rn") / block_rows) == F.col("_blk")
     return d.where(owned).drop("_rn", "_blk")
 
 
+def moving_average(
+    df: DataFrame,
+    value: str,
+    order: Iterable[str],
+    partition_by: Iterable[str] = (),
+    preceding: int = 4,
+    following: int = 3,
+    out: str = "pressure_smooth",
+    **kw,
+) -> DataFrame:
+    """Mean of ``value`` over the rows ``preceding`` before to ``following`` after each row (see ``over_neighbours``)."""
+    return over_neighbours(
+        df, lambda w: {out: F.avg(value).over(w.rowsBetween(-preceding, following))}, order, partition_by, preceding, following, **kw
+    )
+
+
 def moving_average_global(
     readings: DataFrame, preceding: int = 4, following: int = 3, **kw
 ) -> DataFrame:
