@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.functions.parsing import DECIMAL_PATTERN, strip
+from meterwatch.functions.parsing import DECIMAL_PATTERN
 from meterwatch.operators.bands import ANOMALOUS, NORMAL
 
 REQUEST_FIELDS = ("presion", "temperatura", "volumen")
@@ -27,7 +27,7 @@ def validate_requests(
     df = requests.withColumn("_a", parsed).withColumn("_j", F.when(F.size("_a") == 1, F.get("_a", F.lit(0)))).drop("_a")
     values, problems = {}, []
     for f in REQUEST_FIELDS:
-        raw = strip(F.col("_j")[f])
+        raw = F.col("_j")[f]
         ok = raw.rlike(DECIMAL_PATTERN)
         values[f] = F.when(ok, raw.try_cast("double"))
         problems.append(F.when(~F.coalesce(ok, F.lit(False)), F.lit(f"{f}: missing or not a number")))
@@ -40,11 +40,10 @@ def validate_requests(
     ).otherwise(F.concat_ws("; ", *problems))
     df = df.withColumn("error", F.when(error != "", error))
     ok = F.col("error").isNull()
-    return df.select(
-        *[c for c in requests.columns],
-        *[F.when(ok, F.col(f"_{f}")).alias(f) for f in REQUEST_FIELDS],
-        "error",
-    )
+    checked = F.struct(*[F.when(ok, F.col(f"_{f}")).alias(f) for f in REQUEST_FIELDS], "error")
+    # The optimizer would move a later filter on these columns below the parse, with a copy of the parse for each use of a
+    # field.  It moves none below the generator of the columns that the filter reads.
+    return df.select(*requests.columns, F.inline_outer(F.array(checked)))
 
 
 def route_to_detector(assigned: DataFrame, detectors: DataFrame, cluster: str = "cluster") -> DataFrame:

@@ -52,3 +52,10 @@ def test_stream_reads_a_table_of_any_layout(spark, make_raw, tmp_path, files):
     query.awaitTermination()
     assert spark.table(name).count() == 7
     assert jobs.stream_clean_readings(spark, str(tmp_path)).count() == 7
+
+
+def test_a_filter_does_not_repeat_the_parse(spark):
+    requests = spark.createDataFrame([(1, GOOD), (2, "{}")], "request_id long, body string")
+    good = validate_requests(requests).where("error is null")
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert [(r["request_id"], r["presion"], r["temperatura"], r["volumen"]) for r in good.collect()] == [(1, 1.5, 20.0, 30.0)]
