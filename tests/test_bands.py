@@ -3,6 +3,7 @@ import math
 import pytest
 
 from meterwatch.operators import bands, cleaning
+from meterwatch.operators.quantiles import exact_percentiles
 from meterwatch.operators.reports import flagged_readings_by_client
 from meterwatch.plans.trusted import labelled_readings
 
@@ -91,3 +92,17 @@ def test_the_largest_client_is_spread_over_tasks(spark, make_raw, capsys):
     counted, joined = plan.index("hashpartitioning(client#"), plan.index(", _salt#")
     assert counted < joined  # the count has an exchange of its own above the join
     assert "_salt" not in plan[counted : plan.index(")", counted)]
+
+
+def test_the_source_of_a_large_group_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.range(30000).selectExpr("'big' as client", "double((id * 7919) % 29989) as volume").mapInPandas(count, "client string, volume double")
+    found = exact_percentiles(rows, ["client"], "volume", {"median": 0.5}).first()
+    assert found["median"] == pytest.approx(14994, abs=6)
+    assert read.value == 30000
