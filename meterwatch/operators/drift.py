@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterwatch.operators.quantiles import discrete_percentiles
 from meterwatch.operators.requests import REQUEST_FIELDS
 from meterwatch.schemas import MEASURES
-from meterwatch.session import cut_lineage
+from meterwatch.session import cut_lineage, stage
 
 BINS = 10
 
@@ -36,7 +36,7 @@ def request_drift(requests: DataFrame, valid: DataFrame) -> DataFrame:
 
     ``requests`` are validated ones. Bins lie between the exact deciles of the valid readings.
     """
-    readings = _by_measure(valid, MEASURES)
+    readings = _by_measure(stage(valid.select(*MEASURES), "drift-readings"), MEASURES)  # read for the cut points and the shares
     cuts = cut_lineage(discrete_percentiles(readings, ["measure"], "value", {f"cut{j}": j / BINS for j in range(1, BINS)}))
     month = F.year("received_at").alias("year"), F.month("received_at").alias("month")
     sent = _by_measure(requests.where(F.col("error").isNull()), REQUEST_FIELDS, *month)
