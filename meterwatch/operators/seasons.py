@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterwatch.operators.quantiles import exact_percentiles
 from meterwatch.operators.skew import join_salted, salt
-from meterwatch.session import cut_lineage
+from meterwatch.session import stage
 
 SLOT = ["client", "weekday", "hour"]
 
@@ -20,10 +20,12 @@ def seasonal_anomalies(valid: DataFrame, least: int = 5, multiple: float = 5) ->
     flagged. In slots of fewer than ``least`` readings nothing is judged: the three columns are null.
     """
     slots = valid.select("reading_id", "client", (F.weekday("ts") + 1).alias("weekday"), F.hour("ts").alias("hour"), "volume")
+    slots = stage(slots, "slots")  # read for the sizes, the medians and the distances
     sizes = slots.groupBy(*SLOT).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least).drop("_n")
     usual = sizes.join(exact_percentiles(slots, SLOT, "volume", {"usual_volume": 0.5}), SLOT)
-    judged = join_salted(slots.withColumn("_salt", salt(slots, SLOT)), usual, SLOT, "left").withColumn("_away", F.abs(F.col("volume") - F.col("usual_volume")))
-    judged = cut_lineage(judged)  # read for the spreads and for the flags
+    # Clients have up to 168 slots each, which splits the rows of the largest one too.
+    judged = slots.join(usual, SLOT, "left").withColumn("_away", F.abs(F.col("volume") - F.col("usual_volume")))
+    judged = stage(judged, "judged")  # read for the spreads and for the flags
     spreads = exact_percentiles(judged, ["client"], "_away", {"spread": 0.5})
     found = join_salted(judged.withColumn("_salt", salt(judged, SLOT)), spreads, ["client"], "left")
     known = F.col("usual_volume").isNotNull()

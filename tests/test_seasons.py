@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from meterwatch.operators import seasons
 from meterwatch.operators.seasons import level_shifts
 
 
@@ -19,3 +20,14 @@ def test_planted_shifts(spark):
     days = {client: sorted((r["shift_date"] - start.date()).days for r in found if r["client"] == client) for client in levels}
     assert days == {"steady": [], "replaced": [40], "twice": [30, 70], "short": []}
     assert all(abs(r["volume_before"] - r["volume_after"]) > 10 for r in found)
+
+
+def test_seasonal_anomalies_copy_no_slots(spark, monkeypatch):
+    copied, join = [], seasons.join_salted
+    monkeypatch.setattr(seasons, "join_salted", lambda rows, few, keys, how="inner": copied.append(list(keys)) or join(rows, few, keys, how))
+    volumes = [10.0, 11.0, 12.0, 13.0, 14.0, 90.0]
+    monday = dt.datetime(2024, 1, 1, 8)
+    rows = [(i, "a", monday + dt.timedelta(weeks=i), v) for i, v in enumerate(volumes)] + [(9, "a", monday + dt.timedelta(days=1), 5.0)]
+    found = seasons.seasonal_anomalies(spark.createDataFrame(rows, "reading_id long, client string, ts timestamp_ntz, volume double")).collect()
+    assert {r["reading_id"]: (r["usual_volume"], r["spread"], r["anomaly_flag"]) for r in found} == {**{i: (12.5, 1.5, int(i == 5)) for i in range(6)}, 9: (None, None, None)}
+    assert copied == [["client"]]  # there are few clients, but many slots
