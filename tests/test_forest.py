@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,3 +45,27 @@ def test_planted_outliers_score_lowest(spark):
         }
     again = forest.fit_forest(forest.tree_members(forest.sample_pool(df.repartition(5), ["reading_id"])), feats)
     assert again.exceptAll(trees).count() == 0
+
+
+@pytest.mark.parametrize("most", [0, 2000, 1 << 18])
+def test_cell_tables_lead_to_the_leaves_of_a_walk(monkeypatch, most):
+    monkeypatch.setattr(forest, "MAX_CELLS", most)
+    rng = np.random.default_rng(5)
+    names = ["node", "feature", "split", "left_node", "right_node", "n_rows"]
+    trees = [[dict(zip(names, n)) for n in forest.grow_tree(rng.normal(size=(64, 3)).round(1), rng, 6)] for _ in range(8)]
+    packed = forest._pack([{"cluster": 0, "tree": t, **n} for t, nodes in enumerate(trees) for n in nodes])[0]
+    x = rng.normal(size=(300, 3)).round(1)
+    splits = [n for n in trees[0] if n["feature"] is not None]
+    for row, n in zip(x, splits):
+        row[n["feature"]] = n["split"]  # exactly on a split goes left
+    x[-3:] = [[np.nan, 0, 0], [0, np.inf, 0], [0, 0, -np.inf]]
+
+    def walk(nodes, row):
+        node, depth = nodes[0], 0
+        while node["feature"] is not None:
+            node = nodes[node["left_node" if row[node["feature"]] <= node["split"] else "right_node"]]
+            depth += 1
+        return depth + forest.path_constant(node["n_rows"])
+
+    assert forest.mean_path_length(packed, x) == pytest.approx([np.mean([walk(t, row) for t in trees]) for row in x])
+    assert (len(packed["grids"][1]) > 0) == (most > 0)
