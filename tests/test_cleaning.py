@@ -64,3 +64,10 @@ def test_empty_result_refused(make_raw):
     raw = make_raw([(1, "A", "bad", "1", "2", "3")])
     with pytest.raises(ValueError):
         cleaning.require_rows(cleaning.valid_readings(raw), "trusted layer")
+
+
+def test_a_filter_on_typed_cells_parses_them_once(make_raw):
+    raw = make_raw([(1, "a", "2024-01-01", "1", "2", "3"), (2, "a", "2024-01-01", "x", "2", "3")])
+    valid = cleaning.valid_readings(raw)
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 4
+    assert [r["reading_id"] for r in valid.collect()] == [1]
