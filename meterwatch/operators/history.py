@@ -13,7 +13,7 @@ from meterwatch.functions.calendar import wall_micros
 from meterwatch.operators.cleaning import drop_incomplete, type_readings
 from meterwatch.operators.quantiles import exact_percentiles
 from meterwatch.operators.skew import join_salted, salt
-from meterwatch.session import cut_lineage
+from meterwatch.session import cut_lineage, stage
 
 _EARLIER = (Window.unboundedPreceding, -1)
 
@@ -30,7 +30,8 @@ def late_readings(raw: DataFrame) -> DataFrame:
     that one watermark for all clients has to allow.
     """
     valid = drop_incomplete(type_readings(raw), keep=None).select("reading_id", "client", "ts", "delivered_at")
-    deliveries = valid.groupBy("client", "delivered_at").agg(F.max("ts").alias("_max"), F.min("ts").alias("_min"))
+    # Far fewer rows than readings; three steps below read them, and each would parse all readings again.
+    deliveries = stage(valid.groupBy("client", "delivered_at").agg(F.max("ts").alias("_max"), F.min("ts").alias("_min")), "deliveries")
     moments = deliveries.groupBy("delivered_at").agg(F.max("_max").alias("_max")).withColumn("_day", F.to_date("delivered_at"))
     days = moments.groupBy("_day").agg(F.max("_max").alias("_max"))
     days = days.select("_day", F.max("_max").over(Window.orderBy("_day").rowsBetween(*_EARLIER)).alias("_before"))

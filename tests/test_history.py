@@ -76,3 +76,8 @@ def test_reports_of_no_rows(spark, make_raw):
     assert history.late_readings(raw).count() == 0
     assert history.client_gap_report(drop_incomplete(type_readings(raw))).count() == 0
     assert history.anomaly_episodes(labelled_readings(raw)).count() == 0
+
+
+def test_late_readings_look_up_deliveries_without_parsing_again(make_raw):
+    late = history.late_readings(make_raw([(1, "a", "2024-01-01", "1", "2", "3")]))
+    assert late._jdf.queryExecution().optimizedPlan().toString().count("source_file") == 1  # scans of the raw rows
