@@ -18,8 +18,10 @@ def monthly_consumption(readings: DataFrame, longest_hours: int = 2) -> DataFram
     spreads over tasks.
     """
     newest = F.max_by("volume", F.struct("delivered_at", "reading_id"))
-    flows = readings.groupBy("client", "ts").agg(newest.alias("flow")).select("client", "ts", "flow", F.to_date("ts").alias("_day"), wall_micros("ts").alias("_start"))
-    days = flows.groupBy("client", "_day").agg(F.min("_start").alias("_first"))
+    rows = readings.select("client", F.to_date("ts").alias("_day"), "ts", "volume", "delivered_at", "reading_id")
+    days = rows.groupBy("client", "_day").agg(F.min("ts").alias("_first")).withColumn("_first", wall_micros("_first"))
+    # Dealt out by client and day once, the rows stay where they are for the newest version, the next reading and the join.
+    flows = rows.repartition("client", "_day").groupBy("client", "_day", "ts").agg(newest.alias("flow")).withColumn("_start", wall_micros("ts"))
     days = days.select("client", "_day", F.lead("_first").over(Window.partitionBy("client").orderBy("_day")).alias("_next_day"))
     same_day = F.lead("_start").over(Window.partitionBy("client", "_day").orderBy("_start"))
     flows = flows.withColumn("_next", same_day).join(days, ["client", "_day"])
