@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from meterwatch.operators import bands, cleaning
+from meterwatch.operators import bands, cleaning, quantiles
 from meterwatch.operators.quantiles import exact_percentiles
 from meterwatch.operators.reports import flagged_readings_by_client
 from meterwatch.plans.trusted import labelled_readings
@@ -106,3 +106,29 @@ def test_the_source_of_a_large_group_is_read_once(spark):
     found = exact_percentiles(rows, ["client"], "volume", {"median": 0.5}).first()
     assert found["median"] == pytest.approx(14994, abs=6)
     assert read.value == 30000
+
+
+def test_exact_bands_read_their_rows_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    schema = "cluster int, pressure double, temperature double, volume double"
+    rows = spark.range(60000).selectExpr("int(id % 2) as cluster", "double((id * 7919) % 59999) as pressure", "double(5) as temperature", "pow(1.001, id % 30011) as volume")
+    found = {r["cluster"]: r for r in bands.cluster_bands_exact(rows.mapInPandas(count, schema)).collect()}
+    assert read.value == 120000
+    for cluster, own in rows.toPandas().groupby("cluster"):
+        for m in ("pressure", "temperature", "volume"):
+            values = sorted(own[m])
+            assert (found[cluster][f"{m}_p10"], found[cluster][f"{m}_p90"]) == (values[2999], values[26999])
+
+
+def test_exact_bands_where_the_sketch_is_wrong(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SKETCH", 8)
+    monkeypatch.setattr(quantiles, "NEAR", 0.0)
+    rows = spark.range(40001).selectExpr("0 as cluster", "double((id * 7919) % 40001) as pressure", "double(null) as temperature", "double('NaN') as volume")
+    found = bands.cluster_bands_exact(rows).first()
+    assert (found["pressure_p10"], found["pressure_p90"], found["temperature_p10"], found["volume_p90"]) == (4000, 36000, None, None)
